@@ -66,7 +66,7 @@ def parse_timestamp(c: str | Column) -> Column:
 def parse_date_any(c: str | Column, formats: tuple[str, ...] = ("yyyy-MM-dd", "yyyy/MM/dd")) -> Column:
     """Parse a date written in any of ``formats``; null when none fits."""
     c = as_col(c)
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 def parse_decimal(c: str | Column, precision: int = 18, scale: int = 4) -> Column:
