@@ -24,7 +24,7 @@ STOCK_DAY = "2026-08-01"
 PREVIOUS_STOCK_DAY = "2026-07-31"
 
 
-def conform_stock_records(records: DataFrame, data_date: Column) -> DataFrame:
+def conform_stock_records(records: DataFrame, data_date: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stock records (maps of key -> text) to the snapshot columns.
 
     Mapped keys become typed columns: quantities and prices ``decimal(18,4)``
@@ -32,7 +32,7 @@ def conform_stock_records(records: DataFrame, data_date: Column) -> DataFrame:
     with ``''`` as null and no trimming. Other keys are dropped.
     """
     t = types(STOCK_CONTRACT)
-    out = []
+    out = [F.col(k) for k in keep]
     for key, col in STOCK_RECORD_MAP.items():
         raw = F.col("record").getItem(key)
         out.append((parse_decimal(raw, 18, 4) if t[col].startswith("decimal") else blank_to_null(raw)).alias(col))

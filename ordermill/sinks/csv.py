@@ -60,3 +60,11 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     from ordermill.operators.clean import cast_value
 
     return df.withColumns({c: cast_value(F.col(f"`{c}`"), t).cast(t) for c, t in types.items() if c in df.columns})
+
+
+def roundtrip_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as headed BOM CSV under ``path`` and read it back cast to
+    ``df``'s types: the exported file as a reader of it sees it."""
+    write_csv(df, path)
+    text = read_csv_text(df.sparkSession, path, columns=df.columns)
+    return cast_columns(text, {f.name: f.dataType.simpleString() for f in df.schema.fields})
