@@ -53,14 +53,15 @@ def is_blank(c: str | Column) -> Column:
 def parse_timestamp(c: str | Column) -> Column:
     """Strictly parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``.
 
-    Anything else - blank, a bare date, an impossible date - is null. The fields
-    are assembled with ``try_make_timestamp_ntz`` so the result never depends on
-    the session time zone (no daylight-saving gaps).
+    Anything else - blank, a bare date, an impossible date - is null. The text
+    is parsed as a UTC instant and turned into wall-clock fields through epoch
+    seconds, so the result never depends on the session time zone (no
+    daylight-saving gaps).
     """
     c = as_col(c)
-    part = [F.regexp_extract(c, TS_FORMAT_REGEX, i).cast("int") for i in range(1, 7)]
-    ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
-    return F.when(c.rlike(TS_FORMAT_REGEX) & (part[5] < 60), ts)
+    instant = F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(c.rlike(TS_FORMAT_REGEX), F.timestamp_add("SECOND", F.unix_seconds(instant), epoch))
 
 
 def parse_date_any(c: str | Column, formats: tuple[str, ...] = ("yyyy-MM-dd", "yyyy/MM/dd")) -> Column:

@@ -49,22 +49,23 @@ def blank_text_nulls(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
     ])
 
 
-def cast_value(c: str | Column, spark_type: str) -> Column:
+def cast_value(c: str | Column, spark_type: str, clean: bool = False) -> Column:
     """Coerce text to a declared type: null for missing tokens or unparsable text.
 
     Timestamps follow ``yyyy-MM-dd HH:mm:ss``; decimals round half away from
-    zero; integers accept integral decimal text such as ``12.0``.
+    zero; integers accept integral decimal text such as ``12.0``. With
+    ``clean`` the input has had its missing tokens nulled already.
     """
     c = as_col(c)
     t = spark_type.lower().replace(" ", "")
-    text = null_tokens(c.cast("string"))
+    text = c.cast("string") if clean else null_tokens(c.cast("string"))
     if t in ("timestamp_ntz", "timestamp", "datetime"):
         return parse_timestamp(text)
     if t == "date":
         return parse_date_any(text)
     if t.startswith("decimal"):
         p, s = t[t.index("(") + 1:-1].split(",")
-        return parse_decimal(text, int(p), int(s))
+        return text.try_cast(f"decimal({int(p)},{int(s)})")
     if t in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
         d = text.try_cast("decimal(38,6)")
         return F.when(d == F.floor(d), d).try_cast("bigint" if t in ("bigint", "long") else "int")
@@ -77,34 +78,33 @@ def cast_value(c: str | Column, spark_type: str) -> Column:
 
 def cast_to_contract(df: DataFrame, types: Mapping[str, str], *, strict: bool = False,
                      error_column: str | None = "cast_errors",
-                     observation: Observation | None = None) -> DataFrame:
+                     observation: Observation | None = None, clean: bool = False) -> DataFrame:
     """Cast the listed columns to their declared types.
 
     A value that is present but does not fit becomes null and counts as one
     error: per row in ``error_column`` and per column in ``observation`` (read
-    it after an action). With ``strict`` such a value raises instead.
+    it after an action). With ``strict`` such a value raises instead. Each
+    typed value is computed once, in its own column, and then referenced.
     """
-    cast_cols, fail_flags = {}, {}
-    for name, t in types.items():
-        raw = F.col(_q(name))
-        typed = cast_value(raw, t)
-        failed = null_tokens(raw.cast("string")).isNotNull() & typed.isNull()
-        if strict:
-            typed = F.when(failed, F.raise_error(F.concat(
-                F.lit(f"value does not fit {t} in column {name}: "), raw.cast("string")))
-            ).otherwise(typed)
-        cast_cols[name] = typed
-        fail_flags[name] = failed
-    out = df.withColumns({f"_fail_{n}": f for n, f in fail_flags.items()}).withColumns(cast_cols)
+    names = list(types)
+    typed = df.withColumns({f"_t_{n}": cast_value(F.col(_q(n)), t, clean) for n, t in types.items()})
+    present = {n: (F.col(_q(n)).isNotNull() if clean else null_tokens(F.col(_q(n)).cast("string")).isNotNull())
+               for n in names}
+    flagged = typed.withColumns({f"_f_{n}": present[n] & F.col(f"_t_{n}").isNull() for n in names})
+    if strict:
+        flagged = flagged.withColumns({
+            f"_t_{n}": F.when(F.col(f"_f_{n}"), F.raise_error(F.concat(
+                F.lit(f"value does not fit {types[n]} in column {n}: "), F.col(_q(n)).cast("string"))))
+            .otherwise(F.col(f"_t_{n}")) for n in names})
     if observation is not None:
-        out = out.observe(observation, *[
-            F.count_if(F.col(f"_fail_{n}")).alias(n) for n in fail_flags
-        ])
+        flagged = flagged.observe(observation, *[F.count_if(F.col(f"_f_{n}")).alias(n) for n in names])
     if error_column:
-        out = out.withColumn(error_column, F.aggregate(
-            F.array(*[F.col(f"_fail_{n}").cast("int") for n in fail_flags]),
-            F.lit(0), lambda acc, x: acc + x))
-    return out.drop(*[f"_fail_{n}" for n in fail_flags])
+        total = F.lit(0)
+        for n in names:
+            total = total + F.col(f"_f_{n}").cast("int")
+        flagged = flagged.withColumn(error_column, total)
+    out = flagged.withColumns({n: F.col(f"_t_{n}") for n in names})
+    return out.drop(*[f"_t_{n}" for n in names], *[f"_f_{n}" for n in names])
 
 
 def round_by_column_class(df: DataFrame, quantities: Iterable[str] = (), percents: Iterable[str] = (),

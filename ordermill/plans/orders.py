@@ -94,7 +94,7 @@ def order_lines(records: DataFrame, data_date: Column, cast_errors: Observation
         clean, line_source_no="line_source_trade_no", header_online_no="online_trade_no",
         line_warehouse="inventory_warehouse_name", header_warehouse="warehouse_name",
         after_fee="after_fee_raw", divided_total="divide_sell_total", sell_total="sales_amount")
-    typed = cast_to_contract(resolved, _CAST_TYPES, observation=cast_errors)
+    typed = cast_to_contract(resolved, _CAST_TYPES, observation=cast_errors, clean=True)
     measured = line_margin_metrics(typed)
     stamped = measured.withColumns({"cost_note": F.lit(COST_NOTE), "data_date": data_date.cast("date")})
     keyed = fill_surrogate_key(stamped, "sub_trade_id", "trade_no", "goods_no", "pos")
