@@ -246,3 +246,31 @@ def ensure_table(spark: SparkSession, base_dir: str) -> DataFrame:
     from ordermill.plans.publishing import ensure_table_example
 
     return ensure_table_example(spark, warehouse_list(spark, base_dir), work_dir(spark, "ensure_table"))
+
+
+# Display labels of the lot-stock snapshot, in column order.
+LOT_LABELS = {
+    "warehouse_name": "仓库", "lot_no": "批次", "goods_no": "货品编号", "goods_name": "货品名称", "spec": "规格",
+    "barcode": "条码", "brand": "品牌", "total_qty": "总库存量", "stock_qty": "库存数量", "available_qty": "可用库存",
+    "produced_on": "生产日期", "expires_on": "到期日期", "shelf_life": "保质期", "shelf_life_unit": "保质期单位",
+    "days_left": "剩余有效天数", "days_left_pct": "剩余有效天数占比(%)", "category": "货品分类",
+}
+
+
+def batch_stock_snapshot(spark: SparkSession, base_dir: str, run_time=CHANNEL_RUN_TIME) -> DataFrame:
+    """Stock per lot from the newest lot-stock export: whole quantities (half to
+    even), two-place percentages, calendar dates, display labels and an update
+    time, published whole."""
+    lots = read_table(spark, base_dir, "lot_stock")
+    newest = lots.select(F.max("exported_at")).scalar()
+    latest = lots.where(F.col("exported_at") == newest)
+    typed = round_op(latest, quantities=["total_qty", "stock_qty", "available_qty", "shelf_life", "days_left"],
+                     percents=["days_left_pct"], dates=["produced_on", "expires_on"])
+    text = [c for c in LOT_LABELS if c not in ("total_qty", "stock_qty", "available_qty", "shelf_life", "days_left",
+                                                 "days_left_pct", "produced_on", "expires_on")]
+    typed = typed.withColumns({c: blank_to_null(c) for c in text})
+    snap = label_columns(typed.select(*LOT_LABELS), LOT_LABELS).withColumn(
+        "updatetime", F.lit(run_time).cast("timestamp_ntz"))
+    table = PublishedTable(spark, work_dir(spark, "batch_stock_snapshot"))
+    table.replace(snap, allow_empty=True)
+    return table.read()
