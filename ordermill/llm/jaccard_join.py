@@ -7,8 +7,7 @@ pigeonhole principle linked documents have an equal block, and Spark joins on bl
 
 Equal sets count as one node, whatever number of documents has them. Of the nodes that
 share a block, each is first compared with one of them only; after that, just nodes of
-different components are. Parity sketches of 512 bits dismiss most pairs, and
-shingle sets decide on the rest.
+different components are. The sketches dismiss most pairs, and shingle sets decide on the rest.
 """
 
 from __future__ import annotations
@@ -17,9 +16,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ordermill.llm.components import connected_components
 from ordermill.llm.sharedarrays import map_array, write_array
@@ -32,7 +33,9 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Ratio of the largest to the smallest set of a size band.
 BAND_RATIO = 1.4
+#: 64-bit words of the short sketch that every set has, and their columns.
 SKETCH_WORDS = 8
+SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 #: Pairs that one task compares with one set.
 PAIRS_A_TASK = 2000
 
@@ -104,12 +107,34 @@ class Bands:
         return np.concatenate(found)
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles that fall to each of 512 bits."""
-    bits = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+def _sketch(shingles: np.ndarray, n_bits: int = 64 * SKETCH_WORDS) -> np.ndarray:
+    """Parity of the number of shingles that fall to each of ``n_bits`` bits, a power of two."""
+    bits = np.bincount((shingles & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _long_sketch(shingles: np.ndarray) -> bytes | None:
+    """A sketch of two to four bits a shingle, for sets that would fill up the short one."""
+    n = len(shingles)
+    return _sketch(shingles, 1 << (2 * n - 1).bit_length()).tobytes() if 4 * n > 64 * SKETCH_WORDS else None
+
+
+@F.pandas_udf(LongType())
+def _bits_apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Bits in which two long sketches differ; 0 if one is missing."""
+
+    def count(x: bytes | None, y: bytes | None) -> int:
+        if x is None or y is None:
+            return 0
+        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        while len(x) != len(y):  # the halves of a sketch make up the sketch of half its bits
+            x, y = (x, y) if len(x) > len(y) else (y, x)
+            x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+        return int(np.bitwise_count(x ^ y).sum())
+
+    return pd.Series([count(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
+
+
 def _per_set(docs: DataFrame, key: str, text: str, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """A row for every document (its node, set size and sketch), and the blocks of every node."""
 
@@ -124,7 +149,8 @@ def _per_set(docs: DataFrame, key: str, text: str, n: int, percent: int) -> tupl
                 sketches = np.array([_sketch(s) for s in sets]).reshape(-1, SKETCH_WORDS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first_row, texts.n), pa.array(np.diff(first)), pa.array([node(s) for s in sets], pa.int64()),
-                     *(pa.array(np.ascontiguousarray(c)) for c in sketches.T)], names=["id", "n_shingles", "node", *sketch_columns("s")])
+                     pa.array([_long_sketch(s) for s in sets], pa.binary()), *(pa.array(np.ascontiguousarray(c)) for c in sketches.T)],
+                    names=["id", "n_shingles", "node", "sketch", *SKETCH])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
@@ -142,18 +168,18 @@ def _per_set(docs: DataFrame, key: str, text: str, n: int, percent: int) -> tupl
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(blocks).view(np.int64)), pa.array(np.concatenate(nodes))], names=["block", "node"])
 
     kind = docs.schema[key].dataType.simpleString()
-    columns = ", ".join(f"{c} long" for c in sketch_columns("s"))
-    return (docs.select(key, text).mapInArrow(describe, f"id {kind}, n_shingles long, node long, {columns}"),
+    columns = ", ".join(f"{c} long" for c in SKETCH)
+    return (docs.select(key, text).mapInArrow(describe, f"id {kind}, n_shingles long, node long, sketch binary, {columns}"),
             docs.select(text).mapInArrow(cut, "block long, node long"))
 
 
-def sketch_columns(prefix: str) -> list[str]:
-    return [f"{prefix}{i}" for i in range(SKETCH_WORDS)]
+def _apart() -> Column:
+    """Bits in which the short sketches of ``a`` and ``b`` differ."""
+    return reduce(lambda x, y: x + y, (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH))
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and sketches of ``a`` and ``b`` leave room for a link."""
-    apart = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS)))
+def _may_link(percent: int, apart: Column) -> Column:
+    """Whether the sizes of ``a`` and ``b``, of which at least ``apart`` shingles differ, leave room for a link."""
     n, m = F.col("a.n_shingles"), F.col("b.n_shingles")
     return (apart * (100 + percent) <= (n + m) * (100 - percent)) & (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
 
@@ -234,15 +260,23 @@ def near_duplicates(
     described, blocks = _per_set(docs, key, text, shingle_words, percent)
     described = store(described)
     nodes = store(described.where("n_shingles > 0").groupBy("node").agg(
-        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ["n_shingles", *sketch_columns("s")])))
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ["n_shingles", "sketch", *SKETCH])))
 
     # Within each block every node meets the smallest one.
     hub = F.first("node").over(Window.partitionBy("block").orderBy("node"))
     met = store(blocks.withColumn("hub", hub).where("node != hub").distinct())
     candidates = met.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    likely = lambda pairs: pairs.alias("p").join(nodes.alias("a"), F.col("p.a") == F.col("a.node")).join(
-        nodes.alias("b"), F.col("p.b") == F.col("b.node")).where(_may_link(percent)).select("p.a", "p.b")
-    links = store(_linked(docs, store(likely(candidates)), nodes, key, text, shingle_words, percent))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that sizes and sketches do not rule out, stored."""
+        both = pairs.alias("p").join(nodes.alias("a"), F.col("p.a") == F.col("a.node")).join(nodes.alias("b"), F.col("p.b") == F.col("b.node"))
+        both = both.where(_may_link(percent, _apart())).withColumn("long_apart", _bits_apart("a.sketch", "b.sketch"))
+        return store(both.where(_may_link(percent, F.col("long_apart"))).select("p.*"))
+
+    def decide(pairs: DataFrame) -> DataFrame:
+        return store(_linked(docs, pairs, nodes, key, text, shingle_words, percent))
+
+    links = decide(near(candidates))
     groups = store(connected_components(links, store))
 
     # Nodes that share a block but no component yet: those outside the block's largest component meet all others.
@@ -250,12 +284,19 @@ def near_duplicates(
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = members.groupBy("block", "component").count()
     main = sizes.groupBy("block").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_ = store(members.join(main, "block").join(nodes, "node"))
+    open_ = store(members.join(main, "block").join(nodes.drop("sketch"), "node"))
     pairs = open_.where("component != main").alias("a").join(
-        open_.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
-    pairs = store(pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
-    more = store(_linked(docs, pairs, nodes, key, text, shingle_words, percent))
-    groups = store(connected_components(links.union(more), store))
+        open_.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent, _apart()))
+    pairs = near(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.component").alias("other"), _apart().alias("apart")).distinct())
+    # One link joins two components, so each node first meets the nearest node of every other one.
+    nearest = store(pairs.groupBy("a", "other").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).select("a", "b"))
+    links = store(links.union(decide(nearest)))
+    groups = store(connected_components(links, store))
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+    rest = pairs.select("a", "b").join(nearest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    rest = rest.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
+    rest = store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    groups = store(connected_components(links.union(decide(rest)), store))
 
     grouped = described.select("id", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))

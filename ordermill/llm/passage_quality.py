@@ -170,7 +170,22 @@ def score_documents(docs: DataFrame, net: Network, key: str = "doc_id", text: st
     return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, score double")
 
 
-def _held_out(key: str) -> Column:
+#: Least score of a document that counts as good.
+GOOD = 0.7
+
+
+def good_documents(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text the network scores as good, with all their columns."""
+
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(net.forward(*encode_passages(t))[0] for t in slices(column))]))
+
+    return docs.where(score(text) >= GOOD)
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document's label is kept back from training, to measure the scores by."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
 
 
@@ -178,6 +193,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score of every document; labels of a quarter of the documents are never learnt from."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
     labels = spark.read.parquet(table_path(base_dir, "labels"))
-    net = train(docs, labels.where(~_held_out("doc_id")))
-    return score_documents(docs, net).select(
-        "doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return score_documents(docs, train(docs, labels.where(~held_out()))).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -12,6 +12,8 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ordermill.llm.textarrays import IN_WORD, LEADS, Texts, mix, slices, windows
 from ordermill.sources.tables import table_path
@@ -126,6 +128,13 @@ def repetition_report(
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, {_RESULT}")
 
 
+@F.arrow_udf(BooleanType())
+def passes_rules(text: pa.Array) -> pa.Array:
+    """Whether each text passes the rules at their usual thresholds."""
+    kept = [measure(texts, MAX_REPEATED, MAX_DUPLICATE_LINES)["kept"] for texts in slices(text)]
+    return pa.array(np.concatenate([np.zeros(0, bool), *kept]))
+
+
 def document_repetition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repetition measures and verdict of every document."""
     return repetition_report(spark.read.parquet(table_path(base_dir, "documents")))

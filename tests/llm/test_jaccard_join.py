@@ -63,13 +63,14 @@ def test_components_agree_with_all_pairs(spark):
 
 def test_linked_sets_always_share_a_block():
     rng = np.random.default_rng(4)
-    bands = Bands(85)
-    for _ in range(3000):
+    for step in range(4000):
+        percent = (85, 80)[step % 2]
+        bands = Bands(percent)
         common = int(rng.integers(5, 400) if rng.random() < 0.7 else rng.integers(5, 25))
-        apart = int(common * 15 / 85)  # the most by which linked sets may differ
+        apart = common * (100 - percent) // percent  # the most by which linked sets may differ
         extra = int(rng.integers(0, apart + 1))
         values = rng.integers(0, 1 << 63, common + apart).astype(np.uint64) * np.uint64(2)
         a, b = np.sort(values[:common + extra]), np.sort(np.concatenate((values[:common], values[common + extra:])))
-        assert 100 * common >= 85 * (common + apart)
+        assert 100 * common >= percent * (common + apart)
         if apart:
             assert len(np.intersect1d(bands.blocks(a), bands.blocks(b))), (len(a), len(b), common)
