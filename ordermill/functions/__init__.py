@@ -17,6 +17,7 @@ from ordermill.functions.exprs import (
     parse_date_any,
     parse_decimal,
     parse_timestamp,
+    ratio,
     round_half_up,
     sum_or_null,
     to_missing_empty,
@@ -35,6 +36,7 @@ __all__ = [
     "parse_date_any",
     "parse_decimal",
     "parse_timestamp",
+    "ratio",
     "round_half_up",
     "sum_or_null",
     "to_missing_empty",

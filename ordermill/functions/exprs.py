@@ -92,6 +92,17 @@ def decimal_div(num: str | Column, den: str | Column, scale: int, precision: int
     return round_half_up(F.try_divide(as_col(num), as_col(den)), scale, precision)
 
 
+def ratio(num: str | Column, den: str | Column, scale: int, precision: int) -> Column:
+    """Quotient of two amounts of at most four places, rounded once, half away from zero.
+
+    A wide decimal leaves its quotient few places, which would round it before its time;
+    so amounts that fit are narrowed first. Null for a zero or null divisor.
+    """
+    num, den = as_col(num), as_col(den)
+    narrow = F.try_divide(num.try_cast("decimal(18,4)"), den.try_cast("decimal(18,4)"))
+    return F.coalesce(round_half_up(narrow, scale, precision), decimal_div(num, den, scale, precision))
+
+
 def sum_or_null(c: str | Column, precision: int = 28, scale: int = 4) -> Column:
     """Sum skipping nulls (null when every value is null), typed ``decimal(p,s)``."""
     return F.sum(as_col(c)).cast(f"decimal({precision},{scale})")

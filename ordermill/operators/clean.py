@@ -88,8 +88,7 @@ def cast_to_contract(df: DataFrame, types: Mapping[str, str], *, strict: bool =
     """
     names = list(types)
     typed = df.withColumns({f"_t_{n}": cast_value(F.col(_q(n)), t, clean) for n, t in types.items()})
-    present = {n: (F.col(_q(n)).isNotNull() if clean else null_tokens(F.col(_q(n)).cast("string")).isNotNull())
-               for n in names}
+    present = {n: F.coalesce(F.col(_q(n)).cast("string") != "", F.lit(False)) for n in names}
     flagged = typed.withColumns({f"_f_{n}": present[n] & F.col(f"_t_{n}").isNull() for n in names})
     if strict:
         flagged = flagged.withColumns({

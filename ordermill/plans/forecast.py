@@ -1,11 +1,9 @@
 """Replenishment forecast: daily quantity per goods item and warehouse for the
 next days, from the order-line history.
 
-The model is a seasonal average, computed entirely with aggregations: the
-level is the mean daily quantity over the last ``lookback`` days (days without
-sales count as zero), scaled by the series' day-of-week profile over the same
-period (mean quantity on that weekday / overall mean, 1 when there is no
-signal). Each series is one (goods, warehouse) pair; the work per series is a
+The model is a seasonal average, computed entirely with aggregations: a day's
+forecast is the mean quantity on that weekday over the last ``lookback`` days
+(days without sales count as zero). Lines without a warehouse are a series too. Each series is one (goods, warehouse) pair; the work per series is a
 few aggregate rows, and the horizon is generated with ``sequence``.
 """
 
@@ -41,11 +39,10 @@ def seasonal_average_forecast(daily: DataFrame, as_of, horizon: int = 30, lookba
     days = level.select(*series, "level", F.explode(F.sequence(
         F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))).alias("forecast_date"))
     days = days.withColumn("dow", F.dayofweek("forecast_date"))
-    out = days.join(dow, [*series, "dow"], "left").withColumn(
-        "factor", F.when(F.col("level") > 0, F.coalesce(F.col("dow_mean"), F.lit(0.0)) / F.col("level"))
-        .otherwise(F.lit(1.0)))
-    return out.select(*series, "forecast_date", F.round(F.col("level") * F.col("factor"), 4).alias("forecast_qty"),
-                      F.round("level", 4).alias("daily_level"))
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"w.{c}")) for c in (*series, "dow")]
+    return days.alias("d").join(dow.alias("w"), same, "left").select(
+        *[f"d.{c}" for c in series], "forecast_date", F.round(F.coalesce("dow_mean", F.lit(0.0)), 4).alias("forecast_qty"),
+        F.round("level", 4).alias("daily_level"))
 
 
 def sku_demand_forecast(spark: SparkSession, base_dir: str, as_of=AS_OF, horizon: int = 30) -> DataFrame:

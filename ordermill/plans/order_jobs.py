@@ -158,7 +158,7 @@ def dedupe_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = flatten_order_lines(accepted_order_records(orders, pages))
     keyed = surrogate_key_op(lines, LINE_PREFIX + "subTradeId", "tradeNo", LINE_PREFIX + "goodsNo", "pos")
     slim = keyed.select(F.col("tradeNo").alias("trade_no"), "sub_trade_id", "page_id", "pos", "fetched_at")
-    return latest_per_key(slim, ["trade_no", "sub_trade_id"], ["fetched_at", "page_id", -F.col("pos")])
+    return latest_per_key(slim, ["trade_no", "sub_trade_id"], ["fetched_at", "page_id", "pos"])
 
 
 def delete_by_keys(spark: SparkSession, base_dir: str, as_of=AS_OF, day=LAST_BATCH) -> DataFrame:
@@ -197,8 +197,8 @@ def load_counts(spark: SparkSession, base_dir: str, day=LAST_BATCH) -> DataFrame
     _, pages = feeds(spark, base_dir)
     rejected = pages.where(F.to_date("fetched_at") == F.lit(as_date(day))) \
         .where(~F.coalesce(order_page_accepted(), F.lit(False))).count()
-    row = (res.rows if res.published else 0, res.info.get("replaced", 0), res.info.get("inserted", 0),
-           repaired, rejected)
+    inserted = res.info.get("inserted", 0)  # the publish itself also rewrites other rows of the same months
+    row = (inserted, res.info.get("replaced", 0), inserted, repaired, rejected)
     return spark.createDataFrame([row], "batch_rows bigint, replaced_rows bigint, inserted_rows bigint, "
                                         "repaired_keys bigint, rejected_pages bigint")
 
@@ -209,7 +209,7 @@ def upsert_by_primary_key(spark: SparkSession, base_dir: str, day=LAST_BATCH) ->
     recs = po.batch_records(*feeds(spark, base_dir)).where(F.col("batch_date") == F.lit(as_date(day)))
     lines = po.with_order_month(po.order_lines(recs, F.col("batch_date")))
     batch = lines.select(*table.read().columns)
-    publish_upsert(table, batch, ["trade_no", "sub_trade_id"], ["fetched_at", "page_id", -F.col("pos")])
+    publish_upsert(table, batch, ["trade_no", "sub_trade_id"], ["fetched_at", "page_id", "pos"])
     return table.read().select("trade_no", "sub_trade_id", "trade_status", "is_delete", "data_date")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions import is_blank, parse_decimal, parse_timestamp, round_half_up, sum_or_null
+from ordermill.functions import is_blank, parse_decimal, parse_timestamp, ratio, round_half_up, sum_or_null
 from ordermill.operators.merge import latest_per_key
 from ordermill.plans.order_jobs import AS_OF, feeds, order_history
 from ordermill.sources.pages import accepted_order_records, order_page_chain_check as chain_op
@@ -23,7 +23,7 @@ REFUND_DONE = "退款成功"
 
 
 def _margin_rate(profit: str = "profit", net_with_profit: str = "net_p") -> F.Column:
-    return round_half_up(F.try_divide(F.col(profit), F.col(net_with_profit)), 6, 10)
+    return ratio(profit, net_with_profit, 6, 10)
 
 
 def _margin_aggs() -> list[F.Column]:

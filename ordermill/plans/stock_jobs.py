@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.contracts import STOCK_CONTRACT, STOCK_RECORD_MAP, labels, types
-from ordermill.functions import blank_to_null, parse_decimal, parse_timestamp, round_half_up
+from ordermill.functions import blank_to_null, parse_decimal, parse_timestamp, ratio, round_half_up
 from ordermill.operators.clean import round_by_column_class as round_op
 from ordermill.operators.merge import union_batches as union_op
 from ordermill.operators.reshape import label_columns
@@ -128,7 +128,7 @@ def stock_days_of_cover(spark: SparkSession, base_dir: str, as_of=AS_OF, stock_d
         "goods_no",
         F.coalesce("available", F.lit(0)).cast("decimal(28,4)").alias("available"),
         F.coalesce("sold_30d", F.lit(0)).cast("decimal(28,4)").alias("sold_30d"))
-    cover = round_half_up(F.try_divide(F.col("available") * days, F.col("sold_30d")), 2, 18)
+    cover = ratio(F.col("available") * days, "sold_30d", 2, 18)
     return both.withColumn("days_of_cover", cover)
 
 
@@ -201,10 +201,11 @@ def total_stock_snapshot(spark: SparkSession, base_dir: str, as_of=STOCK_DAY, ru
         F.count_distinct("warehouse_name").alias("warehouses"),
         *[F.bround(F.sum(q), 0).cast("decimal(18,0)").alias(q) for q in qty],
         round_half_up(F.sum("stock_value"), 2, 18).alias("stock_value"),
+        ratio(F.sum("stock_value"), F.sum("stock_qty"), 2, 18).alias("cost_price"),
         round_half_up(F.max("price_with_tax"), 2, 18).alias("price_with_tax"),
         round_half_up(F.max("price_without_tax"), 2, 18).alias("price_without_tax"))
-    agg = agg.withColumn("cost_price", round_half_up(F.try_divide(F.col("stock_value"), F.col("stock_qty")), 2, 18)) \
-        .withColumn("updatetime", F.lit(run_time).cast("timestamp_ntz"))
+    agg = agg.select(*[c for c in agg.columns if c != "cost_price"], "cost_price",
+                     F.lit(run_time).cast("timestamp_ntz").alias("updatetime"))
     table = PublishedTable(spark, work_dir(spark, "total_stock_snapshot"))
     table.replace(agg, allow_empty=True)
     return table.read()

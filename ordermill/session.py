@@ -37,6 +37,7 @@ class HadoopFS:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._Path = jvm.org.apache.hadoop.fs.Path
         self.fs = self._Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -72,9 +73,19 @@ class HadoopFS:
             stream.close()
 
     def create_text(self, p: str, text: str) -> None:
-        """Create a new file holding ``text``; fails if the file already exists."""
-        out = self.fs.create(self._Path(p), False)
+        """Create a new file holding ``text``; fails if the file already exists.
+
+        The text is written under another name first, so no reader sees a part of it.
+        """
+        path = self._Path(p)
+        draft = self._Path(path.getParent(), f".{path.getName()}.{uuid.uuid4().hex}")
+        out = self.fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        options = self._jvm.org.apache.hadoop.fs.Options.Rename
+        keep = self._gateway.new_array(options, 1)
+        keep[0] = options.NONE  # an existing file stays, and the rename fails
+        self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf()).rename(
+            self.fs.makeQualified(draft), self.fs.makeQualified(path), keep)

@@ -8,12 +8,20 @@ stock feed lands one row per request with the raw JSON envelope.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Stock envelope: records are read as maps so unknown keys survive and numbers
-# keep their JSON text.
-STOCK_ENVELOPE = "struct<code: int, subCode: string, msg: string, result: struct<data: array<map<string, string>>>>"
+# Stock envelope: records are read as maps so that unknown keys survive. ``broken``
+# receives the text of a response that is not JSON.
+STOCK_ENVELOPE = "struct<result: struct<data: array<map<string, string>>>, broken: string>"
+
+# A number outside string literals, after everything that stands between it and the one before.
+_JSON_NUMBER = r'\G((?:[^"\-\d]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+\-]*)'
+
+
+def numbers_as_text(json: str) -> Column:
+    """JSON text with its numbers in quotes, so that parsing keeps them as written."""
+    return F.regexp_replace(json, _JSON_NUMBER, '$1"$2"')
 
 
 def order_page_accepted(code="code", sub_code="sub_code"):
@@ -108,8 +116,9 @@ def unwrap_stock_pages(stock_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     explicit null as null). ``rejected`` lists failed requests and accepted
     ones whose body does not parse, with a ``reason``.
     """
-    parsed = stock_pages.withColumn("_env", F.from_json("response", STOCK_ENVELOPE)) \
-        .withColumn("_valid", F.try_parse_json("response").isNotNull())
+    parsed = stock_pages.withColumn("_env", F.from_json(
+        numbers_as_text("response"), STOCK_ENVELOPE, {"columnNameOfCorruptRecord": "broken"}))
+    parsed = parsed.withColumn("_valid", F.col("_env").isNotNull() & F.col("_env.broken").isNull())
     accepted = parsed.where((F.col("code") == 200) & F.col("_valid"))
     records = accepted.select(
         "request_id", "warehouse_code", "page_index", "requested_at",
