@@ -14,15 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ordermill.llm.pretokens import PieceCache, tokenizer_file
+from ordermill.llm.merge_replay import read_ranks
+from ordermill.llm.pretokens import PATTERN, tokenizer_file
 from ordermill.session import work_dir
 from ordermill.sources.tables import table_path
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 CAPACITY = 2048
 END_ID = 0
 #: Pieces of one length are ranked in so many parts, so that a common length is not one task's work.
@@ -123,22 +124,20 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, capacity) for start in range(first, n, capacity))]
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, piece, start, length, ids_crc32`` of all pieces of every row of ``docs``.
 
-    ``tokenizer`` is the vocabulary's JSON text. Each document's ids end with :data:`END_ID`,
-    so a null or empty text has one piece of one id.
+    Texts are encoded by ``ranks``, without special tokens. Each document's ids end with
+    :data:`END_ID`, so a null or empty text has one piece of one id.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
-        cache = PieceCache(lambda new: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch(new, add_special_tokens=False)])
+        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for row, ids in enumerate(cache.ids(batch.column(1).to_pylist())):
-                ids += end
+            for row, text in enumerate(batch.column(1)):
+                ids = encode(text.as_py() or "").astype("<u4").tobytes() + end
                 rows += [(row, i, start, n, zlib.crc32(ids[4 * start : 4 * (start + n)]))
                          for i, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
             row, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
@@ -184,8 +183,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> Da
 def pack_texts(docs: DataFrame, vocabulary: str | None = None, key: str = "doc_id") -> DataFrame:
     """Tokenize and pack every row of ``docs``; the pieces are stored in the shared folder meanwhile."""
     spark = docs.sparkSession
-    with open(vocabulary or tokenizer_file(VOCABULARY), encoding="utf-8") as file:
-        made = token_pieces(docs, file.read(), key=key)
+    made = token_pieces(docs, read_ranks(vocabulary or tokenizer_file(VOCABULARY)), key=key)
     path = work_dir(spark, "token-pieces")
     made.write.parquet(path)
     return pack(spark.read.parquet(path), key=key)

@@ -48,7 +48,7 @@ def test_every_piece_has_a_place_and_no_sequence_a_gap_or_overflow(spark):
     rows = [*enumerate(TEXTS), *((100 + i, "word " * (i * 37 % 900)) for i in range(60)), (1, "twice"), (1, "twice")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS rank", "0 AS offset")
     got = packing.pack_texts(docs).collect()
-    model = Tokenizer.from_file(tokenizer_file(packing.VOCABULARY))
+    model = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))  # the same vocabulary in another library
     model.encode_special_tokens = True
     expected = []
     for i, text in rows:
