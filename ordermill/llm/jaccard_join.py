@@ -36,6 +36,8 @@ BAND_RATIO = 1.4
 #: 64-bit words of the short sketch that every set has, and their columns.
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+#: So many of a node's blocks tell whether a pair has met in a smaller block.
+LEADING_BLOCKS = 8
 #: Pairs that one task compares with one set.
 PAIRS_A_TASK = 2000
 
@@ -284,9 +286,14 @@ def near_duplicates(
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = members.groupBy("block", "component").count()
     main = sizes.groupBy("block").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_ = store(members.join(main, "block").join(nodes.drop("sketch"), "node"))
+    open_ = store(members.join(main, "block"))
+    # A pair is met in its smallest common block at least, and in few others: not where both have the same smaller leading block.
+    leading = open_.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("block")), 1, LEADING_BLOCKS).alias("leading"))
+    open_ = store(open_.join(leading, "node").withColumn("smaller", F.filter("leading", lambda x: x < F.col("block"))).drop("leading")
+                  .join(nodes.drop("sketch"), "node"))
     pairs = open_.where("component != main").alias("a").join(
-        open_.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent, _apart()))
+        open_.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.component") != F.col("b.component"))
+        & _may_link(percent, _apart()) & ~F.arrays_overlap("a.smaller", "b.smaller"))
     pairs = near(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.component").alias("other"), _apart().alias("apart")).distinct())
     # One link joins two components, so each node first meets the nearest node of every other one.
     nearest = store(pairs.groupBy("a", "other").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).select("a", "b"))
