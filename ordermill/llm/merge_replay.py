@@ -33,35 +33,40 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.single = [ranks[bytes([b])] for b in range(256)]
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
+        self.pairs: dict[int, int] = {}  # two tokens as one number: rank of their merge, or -1
 
     def _new_pair(self, a: int, b: int) -> int:
         """Rank of the merge of two neighbours, or -1; remembered in ``pairs``."""
-        rank = self.pairs[a, b] = self.ranks.get(self.tokens[a] + self.tokens[b], -1)
+        rank = self.pairs[a << 32 | b] = self.ranks.get(self.tokens[a] + self.tokens[b], -1)
         return rank
 
+    def _index(self, joined: np.ndarray, inside: np.ndarray) -> dict[int, list[int]]:
+        """Positions of the byte pairs that merge, by rank; bytes not ``inside`` a piece end one."""
+        rank = np.where(inside[:-1] & inside[1:], self.byte_pairs[joined[:-1], joined[1:]], -1)
+        at = np.flatnonzero(rank >= 0)
+        at = at[np.argsort(rank[at], kind="stable")]
+        ranks, first = np.unique(rank[at], return_index=True)
+        return {r: p.tolist() for r, p in zip(ranks.tolist(), np.split(at, first[1:]))}
+
     def encode(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece as little-endian unsigned 32-bit integers."""
         raw = [p.encode() for p in pieces]
         whole = [self.ranks.get(r) for r in raw]
-        token: list[int] = []  # -1 ends a piece, -2 is merged into the token before it
-        piece: list[int] = []
-        for i, r in enumerate(raw):
-            if whole[i] is None:
-                token += [self.single[b] for b in r]
-                token.append(-1)
-                piece += [i] * (len(r) + 1)
+        parts = [r for r, w in zip(raw, whole) if w is None]
+        if not parts:
+            return [w.to_bytes(4, "little") for w in whole]
+        joined = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8)
+        lengths = np.array([len(r) + 1 for r in parts])
+        inside = np.ones(len(joined), bool)
+        inside[np.cumsum(lengths) - 1] = False
+        # In ``token``, -1 ends a piece and -2 is merged into the token before it.
+        token: list[int] = np.where(inside, self.single[joined], -1).tolist()
+        piece: list[int] = np.repeat(np.arange(len(parts)), lengths).tolist()
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
         known, new_pair = self.pairs.get, self._new_pair
-        places: dict[int, list[int]] = {}
-        for at, pair in enumerate(zip(token, token[1:])):
-            if pair[0] >= 0 and pair[1] >= 0:
-                rank = known(pair)
-                if rank is None:
-                    rank = new_pair(*pair)
-                if rank >= 0:
-                    places.setdefault(rank, []).append(at)
+        places = self._index(joined, inside)
         heap = list(places)
         heapq.heapify(heap)
 
@@ -77,9 +82,12 @@ class MergeReplay:
             held: set[int] = set()  # pieces in which a merge made a pair of a lower rank, which goes first
             for at in sorted(places.pop(rank)):
                 a, right = token[at], after[at]
-                if a < 0 or token[right] < 0 or known((a, token[right])) != rank:
+                if a < 0 or (b := token[right]) < 0:
                     continue  # a merge has taken one of the two
-                if piece[at] in held:
+                now = known(a << 32 | b)
+                if (new_pair(a, b) if now is None else now) != rank:
+                    continue
+                if held and piece[at] in held:
                     note(at, rank)
                     continue
                 token[at], token[right] = rank, -2
@@ -87,7 +95,7 @@ class MergeReplay:
                 before[follow] = at
                 left = before[at]
                 if left >= 0 and (a := token[left]) >= 0:
-                    new = known((a, rank))
+                    new = known(a << 32 | rank)
                     if new is None:
                         new = new_pair(a, rank)
                     if new >= 0:
@@ -95,7 +103,7 @@ class MergeReplay:
                         if new < rank:
                             held.add(piece[at])
                 if (b := token[follow]) >= 0:
-                    new = known((rank, b))
+                    new = known(rank << 32 | b)
                     if new is None:
                         new = new_pair(rank, b)
                     if new >= 0:
