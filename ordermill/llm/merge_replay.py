@@ -124,6 +124,18 @@ class MergeReplay:
         return [next(rest) if w is None else w.to_bytes(4, "little") for w in whole]
 
 
+_caches: dict[int, PieceCache] = {}
+
+
+def worker_cache(ranks: dict[bytes, int]) -> PieceCache:
+    """This process's cache for a vocabulary. Spark's Python workers outlive their tasks, and so do the pieces they know."""
+    name = hash(frozenset(ranks.items()))
+    if name not in _caches:
+        _caches.clear()
+        _caches[name] = PieceCache(MergeReplay(ranks).encode)
+    return _caches[name]
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``ids`` (binary, little-endian unsigned 32-bit) of every row of ``docs``.
 
@@ -132,7 +144,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = PieceCache(MergeReplay(ranks).encode)
+        cache = worker_cache(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
