@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ordermill.llm.components import connected_components
+from ordermill.llm.components import connected_components, joined_components
 from ordermill.llm.sharedarrays import map_array, write_array
 from ordermill.llm.textarrays import Texts, mix, slices, windows
 from ordermill.session import work_dir
@@ -278,8 +278,7 @@ def near_duplicates(
     def decide(pairs: DataFrame) -> DataFrame:
         return store(_linked(docs, pairs, nodes, key, text, shingle_words, percent))
 
-    links = decide(near(candidates))
-    groups = store(connected_components(links, store))
+    groups = store(connected_components(decide(near(candidates)), store))
 
     # Nodes that share a block but no component yet: those outside the block's largest component meet all others.
     members = met.select("block", "node").union(met.select("block", F.col("hub").alias("node")).distinct())
@@ -297,13 +296,12 @@ def near_duplicates(
     pairs = near(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.component").alias("other"), _apart().alias("apart")).distinct())
     # One link joins two components, so each node first meets the nearest node of every other one.
     nearest = store(pairs.groupBy("a", "other").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).select("a", "b"))
-    links = store(links.union(decide(nearest)))
-    groups = store(connected_components(links, store))
+    groups = store(joined_components(groups, decide(nearest), store))
     of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
     rest = pairs.select("a", "b").join(nearest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
     rest = rest.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
     rest = store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = store(connected_components(links.union(decide(rest)), store))
+    groups = store(joined_components(groups, decide(rest), store))
 
     grouped = described.select("id", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
