@@ -1,5 +1,4 @@
-"""Keys and merges: distinct keys, one row per key, deletes by key, unions, and the
-row-level forms of key, window and primary-key replacement.
+"""Keys and merges: distinct keys, one row per key, deletes by key, and unions.
 
 Keys compare under the case- and accent-insensitive collation unless
 ``exact=True``. Null keys never match anything. Every "one row per key" uses
@@ -89,44 +88,3 @@ def semi_by_keys(target: DataFrame, keys: DataFrame, on: Sequence[str], exact: b
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Concatenate batches by column name; a column a batch lacks reads null; duplicates stay."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
-
-
-def replace_by_keys_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                         exact: bool = False) -> DataFrame:
-    """Target rows sharing no key with the batch, plus every batch row."""
-    if not keys:
-        raise ValueError("replace by keys needs key columns")
-    missing = [k for k in keys if k not in batch.columns]
-    if missing:
-        raise ValueError(f"batch lacks key columns {missing}")
-    kept = delete_by_keys(target, distinct_keys(batch, keys, exact), keys, exact)
-    return kept.unionByName(batch.select(*[_q(c) for c in target.columns]))
-
-
-def in_window(ts: str | Column, start: Column, end: Column) -> Column:
-    """Half-open window test; null for a null time."""
-    c = as_col(ts)
-    return (c >= start) & (c < end)
-
-
-def replace_time_window_rows(target: DataFrame, batch: DataFrame, time_col: str, start: Column,
-                             end: Column) -> tuple[DataFrame, DataFrame]:
-    """Replace the target's rows in ``[start, end)`` with the batch's rows in it.
-
-    Returns ``(table, quarantined)``: target rows with a null time or outside the
-    window stay; batch rows outside the window or with a null time are not
-    inserted and come back as ``quarantined``.
-    """
-    inside_t = F.coalesce(in_window(target[_q(time_col)], start, end), F.lit(False))
-    inside_b = F.coalesce(in_window(batch[_q(time_col)], start, end), F.lit(False))
-    kept = target.where(~inside_t)
-    accepted = batch.where(inside_b).select(*[_q(c) for c in target.columns])
-    return kept.unionByName(accepted), batch.where(~inside_b)
-
-
-def upsert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                exact: bool = False) -> DataFrame:
-    """Row-level upsert: the last batch row per key wins; other target rows stay."""
-    winners = latest_per_key(batch, list(keys), order, exact)
-    kept = delete_by_keys(target, winners, keys, exact)
-    return kept.unionByName(winners.select(*[_q(c) for c in target.columns]))

@@ -28,8 +28,13 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds between two zone-less times, whatever the session's time zone."""
+    return (as_col(end) - as_col(start)).cast("interval second").cast("bigint")
+
+
 def epoch_seconds(ts: str | Column) -> Column:
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), as_col(ts))
+    return seconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
 
 def from_epoch_seconds(seconds: str | Column) -> Column:

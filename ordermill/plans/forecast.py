@@ -48,4 +48,5 @@ def seasonal_average_forecast(daily: DataFrame, as_of, horizon: int = 30, lookba
 def sku_demand_forecast(spark: SparkSession, base_dir: str, as_of=AS_OF, horizon: int = 30) -> DataFrame:
     """Daily quantity forecast per goods item and shipping warehouse for the next
     ``horizon`` days after ``as_of``."""
-    return seasonal_average_forecast(daily_demand(order_history(spark, base_dir)), as_of, horizon)
+    lines = order_history(spark, base_dir, "goods_no", "display_warehouse_name", "order_time", "sales_qty")
+    return seasonal_average_forecast(daily_demand(lines), as_of, horizon)

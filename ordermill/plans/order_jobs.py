@@ -41,10 +41,14 @@ def feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "trade_orders"), read_table(spark, base_dir, "order_pages")
 
 
-def order_history(spark: SparkSession, base_dir: str, before=None, working: bool = False) -> DataFrame:
-    """The all-time order-line fact (one pass over the feed)."""
-    orders, pages = feeds(spark, base_dir)
-    return po.current_order_lines(orders, pages, before=before, working=working)
+def order_history(spark: SparkSession, base_dir: str, *columns: str, before=None, working: bool = False) -> DataFrame:
+    """The all-time order-line fact (one pass over the feed), or just some ``columns`` of it.
+
+    A report that names its columns reads only the feed fields behind them.
+    """
+    schema = po.feed_schema_for(columns) if columns else None
+    return po.current_order_lines(read_table(spark, base_dir, "trade_orders", schema), read_table(spark, base_dir, "order_pages"),
+                                  before=before, working=working, columns=columns)
 
 
 def trailing_fact(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:

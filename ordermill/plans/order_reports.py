@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import is_blank, parse_decimal, parse_timestamp, ratio, round_half_up, sum_or_null
 from ordermill.operators.merge import latest_per_key
+from ordermill.operators.timeranges import seconds_between
 from ordermill.plans.order_jobs import AS_OF, feeds, order_history
 from ordermill.sources.pages import accepted_order_records, order_page_chain_check as chain_op
 from ordermill.sources.pages import unwrap_order_pages as unwrap_op
@@ -26,6 +27,10 @@ def _margin_rate(profit: str = "profit", net_with_profit: str = "net_p") -> F.Co
     return ratio(profit, net_with_profit, 6, 10)
 
 
+# What the margin sums need.
+MARGIN_COLUMNS = ("sales_qty", "share_favourable_after_fee", "cost_amount", "gross_profit_amount")
+
+
 def _margin_aggs() -> list[F.Column]:
     return [
         sum_or_null("sales_qty").alias("qty"),
@@ -38,7 +43,7 @@ def _margin_aggs() -> list[F.Column]:
 
 def margin_by_shop_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales, cost, gross profit and margin per shop and order month."""
-    lines = order_history(spark, base_dir).withColumn("month", F.date_format("order_time", "yyyy-MM"))
+    lines = order_history(spark, base_dir, "shop_code", "order_time", "trade_no", *MARGIN_COLUMNS).withColumn("month", F.date_format("order_time", "yyyy-MM"))
     agg = lines.groupBy("shop_code", "month").agg(
         F.count_distinct("trade_no").alias("orders"), F.count(F.lit(1)).alias("lines"), *_margin_aggs())
     return agg.select("shop_code", "month", "orders", "lines", "qty", "net", "cost", "profit",
@@ -47,14 +52,14 @@ def margin_by_shop_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def margin_by_goods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantity, net sales, gross profit and margin per goods item."""
-    agg = order_history(spark, base_dir).groupBy("goods_no").agg(
+    agg = order_history(spark, base_dir, "goods_no", "goods_name", "trade_no", *MARGIN_COLUMNS).groupBy("goods_no").agg(
         F.min("goods_name").alias("goods_name"), F.count_distinct("trade_no").alias("orders"), *_margin_aggs())
     return agg.select("goods_no", "goods_name", "orders", "qty", "net", "cost", "profit",
                       _margin_rate().alias("margin_rate"))
 
 
 def daily_sales_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = order_history(spark, base_dir).withColumn("order_date", F.to_date("order_time"))
+    lines = order_history(spark, base_dir, "display_warehouse_name", "order_time", "trade_no", "sales_qty", "share_favourable_after_fee").withColumn("order_date", F.to_date("order_time"))
     return lines.groupBy("display_warehouse_name", "order_date").agg(
         F.count_distinct("trade_no").alias("orders"),
         sum_or_null("sales_qty").alias("qty"),
@@ -65,7 +70,7 @@ def net_sales_by_channel_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales and gross profit per channel type and order month."""
     channels = read_table(spark, base_dir, "channels").select(
         F.col("channelCode").alias("shop_code"), F.col("channelType").alias("channel_type"))
-    lines = order_history(spark, base_dir).join(channels, "shop_code", "left")
+    lines = order_history(spark, base_dir, "shop_code", "order_time", "trade_no", "share_favourable_after_fee", "gross_profit_amount").join(channels, "shop_code", "left")
     lines = lines.withColumn("month", F.date_format("order_time", "yyyy-MM"))
     return lines.groupBy("channel_type", "month").agg(
         F.count_distinct("trade_no").alias("orders"),
@@ -75,7 +80,7 @@ def net_sales_by_channel_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refund_rate_by_goods(spark: SparkSession, base_dir: str) -> DataFrame:
     refunded = F.col("refund_status") == REFUND_DONE
-    agg = order_history(spark, base_dir).where(F.col("goods_no").isNotNull()).groupBy("goods_no").agg(
+    agg = order_history(spark, base_dir, "goods_no", "refund_status", "share_favourable_after_fee").where(F.col("goods_no").isNotNull()).groupBy("goods_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(refunded).alias("refunded_lines"),
         F.coalesce(F.sum(F.when(refunded, F.col("share_favourable_after_fee"))),
@@ -85,7 +90,7 @@ def refund_rate_by_goods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gift_cost_by_shop(spark: SparkSession, base_dir: str) -> DataFrame:
-    gifts = order_history(spark, base_dir).where(F.col("is_gift") == "1")
+    gifts = order_history(spark, base_dir, "shop_code", "is_gift", "sales_qty", "cost_amount").where(F.col("is_gift") == "1")
     return gifts.groupBy("shop_code").agg(
         F.count(F.lit(1)).alias("gift_lines"),
         sum_or_null("sales_qty").alias("gift_qty"),
@@ -93,14 +98,14 @@ def gift_cost_by_shop(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loss_making_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return order_history(spark, base_dir).where(F.col("gross_profit_amount") < 0).select(
-        "trade_no", "sub_trade_id", "goods_no", "shop_code", "share_favourable_after_fee", "cost_amount",
-        "gross_profit_amount", "gross_profit_rate")
+    return order_history(
+        spark, base_dir, "trade_no", "sub_trade_id", "goods_no", "shop_code", "share_favourable_after_fee", "cost_amount",
+        "gross_profit_amount", "gross_profit_rate").where(F.col("gross_profit_amount") < 0)
 
 
 def api_profit_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The upstream's per-order profit (taken once) against the sum of line profits."""
-    agg = order_history(spark, base_dir).groupBy("trade_no").agg(
+    agg = order_history(spark, base_dir, "trade_no", "api_gross_profit", "gross_profit_amount").groupBy("trade_no").agg(
         F.max("api_gross_profit").alias("api_profit"),
         sum_or_null("gross_profit_amount").alias("computed_profit"),
         F.count_if(F.col("gross_profit_amount").isNull()).alias("null_lines"))
@@ -111,7 +116,7 @@ def api_profit_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return order_history(spark, base_dir).groupBy("customer_code").agg(
+    return order_history(spark, base_dir, "customer_code", "trade_no", "share_favourable_after_fee", "order_time").groupBy("customer_code").agg(
         F.count_distinct("trade_no").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         sum_or_null("share_favourable_after_fee").alias("net"),
@@ -125,7 +130,7 @@ def top_goods_by_shop(spark: SparkSession, base_dir: str, top: int = 5) -> DataF
     Ranking runs over per-(shop, goods) totals, so a window group holds one row
     per goods item of a shop, never the shop's lines.
     """
-    per = (order_history(spark, base_dir).where(F.col("goods_no").isNotNull())
+    per = (order_history(spark, base_dir, "shop_code", "goods_no", "share_favourable_after_fee").where(F.col("goods_no").isNotNull())
            .groupBy("shop_code", "goods_no")
            .agg(F.coalesce(F.sum("share_favourable_after_fee"), F.lit(0)).cast("decimal(28,4)").alias("net")))
     w = Window.partitionBy("shop_code").orderBy(F.col("net").desc(), F.col("goods_no").asc())
@@ -138,24 +143,21 @@ def goods_pairs_in_orders(spark: SparkSession, base_dir: str, min_orders: int =
 
     Each order counts a goods item once. A pair can only reach ``min_orders``
     when both items do, so items in fewer orders are dropped first (exact
-    pruning), and orders left with one item drop out before the self-join on
-    the order number that forms the pairs.
+    pruning). Each order's remaining items then form its pairs in place.
     """
-    lines = (order_history(spark, base_dir)
+    lines = (order_history(spark, base_dir, "trade_no", "goods_no", "is_gift")
              .where(F.col("goods_no").isNotNull() & ~F.col("is_gift").eqNullSafe("1"))
              .select("trade_no", "goods_no").distinct())
     frequent = lines.groupBy("goods_no").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
-    kept = lines.join(frequent.select("goods_no"), "goods_no", "left_semi")
-    multi = kept.groupBy("trade_no").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
-    basket = kept.join(multi.select("trade_no"), "trade_no", "left_semi")
-    a, b = basket.alias("a"), basket.alias("b")
-    pairs = a.join(b, (F.col("a.trade_no") == F.col("b.trade_no")) & (F.col("a.goods_no") < F.col("b.goods_no")))
-    return (pairs.groupBy(F.col("a.goods_no").alias("goods_a"), F.col("b.goods_no").alias("goods_b"))
-            .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders))
+    kept = lines.where(F.col("trade_no").isNotNull()).join(frequent.select("goods_no"), "goods_no", "left_semi")
+    baskets = kept.groupBy("trade_no").agg(F.sort_array(F.collect_list("goods_no")).alias("goods")).where(F.size("goods") >= 2)
+    firsts = baskets.select("goods", F.posexplode("goods").alias("at", "goods_a"))
+    pairs = firsts.select("goods_a", F.explode(F.slice("goods", F.col("at") + 2, F.size("goods"))).alias("goods_b"))
+    return pairs.groupBy("goods_a", "goods_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 
 
 def exclude_gifts(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = order_history(spark, base_dir)
+    lines = order_history(spark, base_dir, "trade_no", "sub_trade_id", "is_gift")
     return lines.where(~F.col("is_gift").eqNullSafe("1")).select("trade_no", "sub_trade_id", "is_gift")
 
 
@@ -172,7 +174,7 @@ def filter_valid_status(lines: DataFrame, statuses: DataFrame, status_col: str =
 def filter_refund_status(spark: SparkSession, base_dir: str, statuses=(REFUND_DONE,), mode: str = "drop") -> DataFrame:
     """Keep (``mode='keep'``) or drop lines by refund status; amounts are untouched.
     A null status is kept when dropping and dropped when keeping."""
-    lines = order_history(spark, base_dir)
+    lines = order_history(spark, base_dir, "trade_no", "sub_trade_id", "refund_status", "share_favourable_after_fee")
     hit = F.col("refund_status").isin(*statuses)
     out = lines.where(~F.coalesce(hit, F.lit(False))) if mode == "drop" else lines.where(hit)
     return out.select("trade_no", "sub_trade_id", "refund_status", "share_favourable_after_fee")
@@ -185,32 +187,34 @@ def select_measure_basis(spark: SparkSession, base_dir: str, quantity: str = "sh
     qty = {"shipped": "actual_send_count", "ordered": "sales_qty"}[quantity]
     amt = {"list": "sales_amount", "net": "share_favourable_after_fee"}[amount]
     pct = round_half_up(F.col("gross_profit_rate") * 100, 2, 12)
-    return order_history(spark, base_dir).select(
+    return order_history(spark, base_dir, "trade_no", "sub_trade_id", qty, amt, "gross_profit_rate").select(
         "trade_no", "sub_trade_id", F.col(qty).alias("measure_qty"), F.col(amt).alias("measure_amount"),
         F.when(pct.isNotNull(), F.concat(pct.cast("string"), F.lit("%"))).alias("margin_pct"))
 
 
 # -- the raw order feed -------------------------------------------------------------
 
-def _latest_live_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, pages = feeds(spark, base_dir)
-    latest = latest_per_key(accepted_order_records(orders, pages), ["tradeNo"], ["fetched_at", "page_id", "tradeNo"])
+def _latest_live_orders(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
+    """``fields`` of each order's latest accepted record, if that is not deleted."""
+    records = accepted_order_records(*feeds(spark, base_dir)).select("tradeNo", "fetched_at", "page_id", "isDelete", *fields)
+    latest = latest_per_key(records, ["tradeNo"], ["fetched_at", "page_id", "tradeNo"])
     return latest.where(~F.col("isDelete").eqNullSafe(1))
 
 
 def fulfilment_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours from payment to dispatch and the share of late dispatches per
     shipping warehouse and carrier."""
-    o = _latest_live_orders(spark, base_dir).select(
+    fields = ("warehouseName", "logisticName", "payTime", "consignTime", "lastShipTime")
+    o = _latest_live_orders(spark, base_dir, *fields).select(
         F.col("warehouseName").alias("warehouse_name"), F.col("logisticName").alias("logistics_name"),
         parse_timestamp("payTime").alias("pay"), parse_timestamp("consignTime").alias("sent"),
         parse_timestamp("lastShipTime").alias("due"))
     o = o.where(F.col("pay").isNotNull() & F.col("sent").isNotNull())
-    hours = F.timestamp_diff("SECOND", F.col("pay"), F.col("sent")) / 3600.0
+    seconds = seconds_between("pay", "sent")
     agg = o.groupBy("warehouse_name", "logistics_name").agg(
         F.count(F.lit(1)).alias("shipped"),
-        F.avg(hours).alias("avg_hours"),
-        F.max(hours).alias("max_hours"),
+        (F.avg(seconds) / 3600.0).alias("avg_hours"),
+        (F.max(seconds) / 3600.0).alias("max_hours"),
         F.count_if(F.col("due").isNotNull() & (F.col("sent") > F.col("due"))).alias("late"))
     return agg.select("warehouse_name", "logistics_name", "shipped", "avg_hours", "max_hours", "late",
                       (F.col("late") / F.col("shipped")).alias("late_share"))
@@ -314,7 +318,7 @@ def order_page_chain_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_buyers_by_shop_day(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per shop and order day."""
-    lines = order_history(spark, base_dir).where(F.col("customer_code").isNotNull() & F.col("order_time").isNotNull())
+    lines = order_history(spark, base_dir, "shop_code", "customer_code", "order_time").where(F.col("customer_code").isNotNull() & F.col("order_time").isNotNull())
     return lines.groupBy("shop_code", F.to_date("order_time").alias("order_date")).agg(
         F.approx_count_distinct("customer_code", rsd).cast("double").alias("buyers_est"))
 
@@ -325,7 +329,7 @@ def approx_unit_price_quantiles(spark: SparkSession, base_dir: str, accuracy: in
     ``percentile_approx`` keeps a mergeable summary per group (rank error at
     most n / accuracy), so it combines map-side like any other aggregate.
     """
-    lines = order_history(spark, base_dir).where(
+    lines = order_history(spark, base_dir, "goods_no", "allocated_unit_price").where(
         F.col("goods_no").isNotNull() & F.col("allocated_unit_price").isNotNull())
     price = F.col("allocated_unit_price").cast("double")
     q = F.percentile_approx(price, [0.5, 0.9], accuracy)
@@ -339,7 +343,7 @@ def frequent_goods_sketch(spark: SparkSession, base_dir: str, share: float = 0.0
     Counts are exact (a partially aggregated count per item), which is within
     any error bound; the total is a scalar subquery, not a driver round trip.
     """
-    lines = order_history(spark, base_dir).where(F.col("goods_no").isNotNull())
+    lines = order_history(spark, base_dir, "goods_no").where(F.col("goods_no").isNotNull())
     total = lines.select(F.count(F.lit(1)).cast("double")).scalar()
     counts = lines.groupBy("goods_no").agg(F.count(F.lit(1)).cast("double").alias("lines_est"))
     return counts.where(F.col("lines_est") >= F.lit(share) * total).select(

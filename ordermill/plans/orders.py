@@ -14,10 +14,12 @@ surrogate keys -> soft-delete filter -> one row per key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ordermill.contracts import (
     COST_NOTE,
@@ -28,6 +30,7 @@ from ordermill.contracts import (
     ORDER_LINE_KEY,
     ORDER_LINE_MAP,
     ORDER_WORKING_DEFAULTS,
+    source_schema,
     types,
 )
 from ordermill.functions import parse_timestamp
@@ -102,11 +105,38 @@ def order_lines(records: DataFrame, data_date: Column, cast_errors: Observation
     return keyed.select(*ORDER_LINE_COLUMNS, *extra)
 
 
+# Feed fields, by working name, that derived columns are computed from.
+_DERIVED_FROM = {
+    "online_order_no": ("line_source_trade_no", "online_trade_no"),
+    "display_warehouse_name": ("inventory_warehouse_name", "warehouse_name"),
+    "share_favourable_after_fee": ("after_fee_raw", "divide_sell_total", "sales_amount"),
+    "allocated_unit_price": ("share_favourable_after_fee", "sales_qty"),
+    "gross_profit_amount": ("share_favourable_after_fee", "cost_amount"),
+    "gross_profit_rate": ("gross_profit_amount",),
+}
+
+
+def feed_schema_for(columns: Iterable[str]) -> StructType:
+    """The part of the order feed's schema that ``columns`` of the order-line fact need.
+
+    Choosing one row per order keeps whole records together, so Spark cannot drop
+    unused fields by itself; a scan with this schema never reads them.
+    """
+    needed, todo = set(), ["trade_no", "is_delete", "sub_trade_id", "goods_no", *columns]
+    while todo:
+        needed.add(column := todo.pop())
+        todo += _DERIVED_FROM.get(column, ())
+    feed = source_schema("trade_orders")
+    lines = [f for f in feed["goodsDetail"].dataType.elementType if ORDER_LINE_MAP.get(f.name) in needed]
+    header = [f for f in feed if ORDER_HEADER_MAP.get(f.name) in needed or f.name in PASS_THROUGH]
+    return StructType([*header, StructField("goodsDetail", ArrayType(StructType(lines)))])
+
+
 def finalize_lines(lines: DataFrame, working: bool = False, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Drop soft-deleted lines, keep one row per key (lowest line position), project."""
     live = filter_soft_deleted(lines, "is_delete")
     one = latest_per_key(live, [*extra_keys, *ORDER_LINE_KEY], [-F.col("pos")])
-    cols = list(ORDER_LINE_COLUMNS) + ([c for c in WORKING_COLUMNS if c in one.columns] if working else [])
+    cols = [c for c in ORDER_LINE_COLUMNS if c in one.columns] + ([c for c in WORKING_COLUMNS if c in one.columns] if working else [])
     return one.select(*cols, *extra_keys)
 
 
@@ -177,14 +207,16 @@ def history_batch_lines(records: DataFrame, working: bool = False) -> DataFrame:
     return finalize_lines(order_lines(latest, F.col("batch_date")), working, ("batch_date",))
 
 
-def current_order_lines(orders: DataFrame, pages: DataFrame, before=None, working: bool = False) -> DataFrame:
+def current_order_lines(orders: DataFrame, pages: DataFrame, before=None, working: bool = False,
+                        columns: Sequence[str] = ()) -> DataFrame:
     """The order-line history in one pass.
 
     Replacing each batch's orders in date order leaves, per order, the lines of
     the latest batch whose latest record for it is live. So: latest record per
     (batch, order), drop deleted ones, then the latest remaining batch per
     order. Both steps are ``max_by`` aggregations, combined map-side. With
-    ``before`` only batches before that date count.
+    ``before`` only batches before that date count. With ``columns`` only those
+    are returned, and ``orders`` needs just the fields of :func:`feed_schema_for`.
     """
     recs = batch_records(orders, pages)
     if before is not None:
@@ -192,7 +224,11 @@ def current_order_lines(orders: DataFrame, pages: DataFrame, before=None, workin
     in_batch = latest_records(recs, ("batch_date",))
     live = filter_soft_deleted(in_batch, "isDelete")
     current = latest_per_key(live, ["tradeNo"], ["batch_date", "fetched_at", "page_id", "tradeNo"])
-    return finalize_lines(order_lines(current, F.col("batch_date")), working)
+    lines = order_lines(current, F.col("batch_date"))
+    if columns:
+        lines = lines.select(*dict.fromkeys([*columns, *ORDER_LINE_KEY, "pos", "is_delete"]))
+        return finalize_lines(lines).select(*columns)
+    return finalize_lines(lines, working)
 
 
 def with_order_month(df: DataFrame) -> DataFrame:
@@ -219,7 +255,7 @@ def publish_order_history(spark: SparkSession, orders: DataFrame, pages: DataFra
     reports = []
     for d in dates:
         batch = stage.where(F.col("batch_date") == F.lit(d)).drop("batch_date")
-        res = publish_replace_by_keys(table, batch, ["trade_no"], info={"batch_date": str(d)})
+        res = publish_replace_by_keys(table, batch, ["trade_no"], info={"batch_date": str(d)}, stored=True)
         reports.append({"batch_date": str(d), **res.info})
     out = table.read().drop(HISTORY_PARTITION) if table.exists() else None
     return JobResult(out, {"batches": reports})

@@ -121,7 +121,7 @@ def stock_days_of_cover(spark: SparkSession, base_dir: str, as_of=AS_OF, stock_d
 
     stock = (stock_snapshot(spark, base_dir, stock_day).where(F.col("goods_no").isNotNull())
              .groupBy("goods_no").agg(F.sum("available_qty").alias("available")))
-    sold = (filter_trailing_days(order_history(spark, base_dir), "order_time", as_of, days - 1)
+    sold = (filter_trailing_days(order_history(spark, base_dir, "goods_no", "order_time", "sales_qty"), "order_time", as_of, days - 1)
             .where(F.col("goods_no").isNotNull())
             .groupBy("goods_no").agg(F.sum("sales_qty").alias("sold_30d")))
     both = stock.join(sold, "goods_no", "full_outer").select(
@@ -138,7 +138,7 @@ def unsold_stock(spark: SparkSession, base_dir: str, as_of=AS_OF, stock_day=STOC
 
     stock = stock_snapshot(spark, base_dir, stock_day).where(
         (F.col("stock_qty") > 0) & F.col("goods_no").isNotNull())
-    sold = (filter_trailing_days(order_history(spark, base_dir), "order_time", as_of, days - 1)
+    sold = (filter_trailing_days(order_history(spark, base_dir, "goods_no", "order_time"), "order_time", as_of, days - 1)
             .where(F.col("goods_no").isNotNull()).select("goods_no").distinct())
     return stock.join(sold, "goods_no", "left_anti").groupBy("goods_no").agg(
         F.count_distinct("warehouse_name").alias("warehouses"),

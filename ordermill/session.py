@@ -57,6 +57,10 @@ class HadoopFS:
             if not dirs_only or s.isDirectory()
         ]
 
+    def delete(self, p: str) -> None:
+        """Remove a folder that the caller has made itself."""
+        self.fs.delete(self._Path(p), True)
+
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self._Path(p))
         try:

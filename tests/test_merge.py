@@ -1,20 +1,32 @@
+import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators.merge import (
-    delete_by_keys, latest_per_key, replace_by_keys_rows, replace_time_window_rows, upsert_rows,
-)
+from ordermill.operators.merge import delete_by_keys, latest_per_key
 from ordermill.operators.timeranges import ntz
+from ordermill.sinks.keyed import publish_replace_by_keys, publish_replace_time_window, publish_upsert
+from ordermill.sinks.publish import PublishedTable
 
 
 def _rows(df, *cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
 
 
-def test_replace_by_keys_case_insensitive(spark):
-    target = spark.createDataFrame([("A", "1"), ("A", "2"), ("B", "1")], "o string, l string")
-    batch = spark.createDataFrame([("a", "3")], "o string, l string")
-    out = replace_by_keys_rows(target, batch, ["o"])
-    assert _rows(out, "o", "l") == sorted([("B", "1"), ("a", "3")], key=str)
+def _table(spark, scratch, rows, schema, partition_by=None):
+    table = PublishedTable(spark, scratch("merged"), partition_by=partition_by)
+    table.replace(spark.createDataFrame(rows, schema))
+    return table
+
+
+@pytest.mark.parametrize("part", [None, "m"])
+def test_replace_by_keys_ignores_case(spark, scratch, part):
+    schema = "o string, l string, m string"
+    table = _table(spark, scratch, [("A", "1", "x"), ("A", "2", "y"), ("B", "1", "y"), (None, "1", "x")], schema, part)
+    batch = spark.createDataFrame([("a", "3", "z")], schema)
+    for _ in range(2):  # the second time changes nothing
+        res = publish_replace_by_keys(table, batch, ["o"])
+        assert _rows(table.read(), "o", "l", "m") == sorted([("B", "1", "y"), (None, "1", "x"), ("a", "3", "z")], key=str)
+    assert (res.info["replaced"], res.info["inserted"]) == (1, 1)
+    assert publish_replace_by_keys(table, batch.limit(0), ["o"]).info["inserted"] == 0
 
 
 def test_null_keys_never_match(spark):
@@ -23,22 +35,26 @@ def test_null_keys_never_match(spark):
     assert _rows(delete_by_keys(target, keys, ["o"]), "o", "l") == sorted([(None, "1"), ("B", "1")], key=str)
 
 
-def test_upsert_last_row_wins(spark):
-    target = spark.createDataFrame([("A", "1", 0), ("A", "2", 0)], "o string, l string, v int")
-    batch = spark.createDataFrame([("A", "1", 1), ("A", "1", 2)], "o string, l string, v int")
-    out = upsert_rows(target, batch, ["o", "l"], ["v"])
-    assert _rows(out, "o", "l", "v") == sorted([("A", "1", 2), ("A", "2", 0)], key=str)
+@pytest.mark.parametrize("part", [None, "m"])
+def test_upsert_last_row_wins(spark, scratch, part):
+    schema = "o string, l string, v int, m string"
+    table = _table(spark, scratch, [("A", "1", 0, "x"), ("A", "2", 0, "x"), (None, "2", 0, "y")], schema, part)
+    publish_upsert(table, spark.createDataFrame([("A", "1", 1, "y"), ("A", "1", 2, "y")], schema), ["o", "l"], ["v"])
+    assert _rows(table.read(), "o", "l", "v") == sorted([("A", "1", 2), ("A", "2", 0), (None, "2", 0)], key=str)
+
 
+@pytest.mark.parametrize("part", [None, "m"])
+def test_time_window_half_open_and_null_time(spark, scratch, part):
+    def timed(rows):
+        return spark.createDataFrame(rows, "k string, t string, m string").withColumn("t", F.col("t").cast("timestamp_ntz"))
 
-def test_time_window_half_open_and_null_time(spark):
-    target = spark.createDataFrame([("s", "2026-07-01 00:00:00"), ("e", "2026-08-01 00:00:00"), ("n", None)],
-                                   "k string, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
-    batch = spark.createDataFrame([("b", "2026-07-05 00:00:00"), ("x", "2026-08-05 00:00:00")],
-                                  "k string, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
-    table, quarantined = replace_time_window_rows(target, batch, "t", ntz("2026-07-01 00:00:00"),
-                                                  ntz("2026-08-01 00:00:00"))
-    assert sorted(r["k"] for r in table.collect()) == ["b", "e", "n"]
-    assert [r["k"] for r in quarantined.collect()] == ["x"]
+    table = PublishedTable(spark, scratch("window"), partition_by=part)
+    table.replace(timed([("s", "2026-07-01 00:00:00", "x"), ("e", "2026-08-01 00:00:00", "x"), ("n", None, "y")]))
+    batch = timed([("b", "2026-07-05 00:00:00", "z"), ("x", "2026-08-05 00:00:00", "x"), ("o", None, "x")])
+    res, quarantined = publish_replace_time_window(
+        table, batch, "t", ntz("2026-07-01 00:00:00"), ntz("2026-08-01 00:00:00"))
+    assert sorted(r["k"] for r in table.read().collect()) == ["b", "e", "n"]
+    assert sorted(r["k"] for r in quarantined.collect()) == ["o", "x"] and res.info["quarantined"] == 2
 
 
 def test_latest_per_key_matches_brute_force(spark):

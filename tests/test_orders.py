@@ -4,6 +4,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from ordermill.plans import orders as po
+from ordermill.plans.order_jobs import order_history
 from ordermill.sources.tables import read_table, table_path
 
 
@@ -51,3 +52,15 @@ def test_publish_job_reports_and_skips_empty(spark, tiny, scratch):
     assert len(res.table.columns) == 54
     empty = po.publish_sales_order_detail(spark, orders, pages, "2020-01-01", root)
     assert not empty.metrics["published"]
+
+
+def test_named_columns_equal_the_whole_history_and_read_less(spark, tiny):
+    whole = order_history(spark, tiny).cache()
+    for columns in (["trade_no", "sub_trade_id", "is_gift"], ["goods_no", "gross_profit_rate", "allocated_unit_price"],
+                    ["online_order_no", "display_warehouse_name", "order_time", "data_date"], list(whole.columns)):
+        some = order_history(spark, tiny, *columns)
+        assert some.columns == columns
+        assert some.exceptAll(whole.select(*columns)).isEmpty() and whole.select(*columns).exceptAll(some).isEmpty()
+    whole.unpersist()
+    fields = {f.name for f in po.feed_schema_for(["is_gift"])["goodsDetail"].dataType.elementType}
+    assert fields == {"subTradeId", "goodsNo", "isGift"}

@@ -3,7 +3,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from ordermill.operators.timeranges import split_time_range, split_windows_by_row_cap
+from ordermill.operators.timeranges import seconds_between, split_time_range, split_windows_by_row_cap
+from ordermill.streaming.order_feed import hourly_totals
 
 
 def test_split_time_range_tiles(spark):
@@ -56,3 +57,21 @@ def test_split_windows_by_row_cap_matches_recursive_halving(spark):
                  for r in got)
     assert got == _brute_split(times, r0, r1, 7 * 86400, 15, 3600)
     assert sum(g[2] for g in got) == len(times)
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # 02:30 does not exist there on this day
+        text = [("2026-03-08 02:30:00", "2026-03-08 04:00:00")]
+        times = spark.createDataFrame(text, "s string, e string").select(
+            F.col("s").cast("timestamp_ntz").alias("range_start"), F.col("e").cast("timestamp_ntz").alias("range_end"))
+        got = split_time_range(times).select(
+            F.col("window_start").cast("string"), F.col("window_end").cast("string"),
+            seconds_between("range_start", "range_end")).first()
+        assert tuple(got) == (*text[0], 5400)
+        lines = times.select(F.col("range_start").alias("order_time"), F.lit("A").alias("trade_no"),
+                             F.lit(1).alias("share_favourable_after_fee"))
+        assert hourly_totals(lines).select(F.col("hour").cast("string")).first()[0] == "2026-03-08 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
