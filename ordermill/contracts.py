@@ -40,6 +40,11 @@ ORDER_PAGES_DDL = (
     "fetched_at timestamp_ntz"
 )
 
+PAGE_ATTEMPTS_DDL = (
+    "attempt_id bigint, call_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, page_index int, "
+    "scroll_id string, started_at timestamp_ntz, ended_at timestamp_ntz, code int, sub_code string, msg string"
+)
+
 STOCK_PAGES_DDL = (
     "request_id bigint, warehouse_code string, page_index int, requested_at timestamp_ntz, "
     "code int, sub_code string, msg string, response string"
@@ -76,6 +81,7 @@ CHANNELS_DDL = (
 SOURCE_DDL = {
     "trade_orders": TRADE_ORDERS_DDL,
     "order_pages": ORDER_PAGES_DDL,
+    "page_attempts": PAGE_ATTEMPTS_DDL,
     "stock_pages": STOCK_PAGES_DDL,
     "lot_stock": LOT_STOCK_DDL,
     "header_exports": HEADER_EXPORTS_DDL,

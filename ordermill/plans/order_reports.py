@@ -124,6 +124,30 @@ def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("order_time").alias("last_order"))
 
 
+def retention_cohorts(lines: DataFrame) -> DataFrame:
+    """Per week of first order and week since then: customers who came back, their orders and net sales.
+
+    Lines are first summed per customer and week, so a customer with very many
+    orders is a few rows by the time their first week is looked up.
+    """
+    day = F.to_date("order_time")
+    weekly = lines.where("customer_code IS NOT NULL AND order_time IS NOT NULL").groupBy(
+        "customer_code", F.date_sub(day, F.weekday(day)).alias("week")).agg(
+        F.count_distinct("trade_no").alias("orders"), F.sum("share_favourable_after_fee").alias("net"))
+    weekly = weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_code")))
+    weeks = weekly.groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_no")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("orders").alias("orders"), sum_or_null("net").alias("net"))
+    customers = F.max(F.when(F.col("week_no") == 0, F.col("active"))).over(Window.partitionBy("cohort_week"))
+    return weeks.withColumn("customers", customers).select(
+        "cohort_week", "week_no", "customers", "active", "orders", "net", (F.col("active") / F.col("customers")).alias("retention"))
+
+
+def customer_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers come back in the weeks after their first order, and what they spend."""
+    return retention_cohorts(order_history(
+        spark, base_dir, "customer_code", "order_time", "trade_no", "share_favourable_after_fee"))
+
+
 def top_goods_by_shop(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` goods by net sales in each shop (ties by goods number).
 
@@ -314,6 +338,39 @@ def order_page_chain_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return chain_op(read_table(spark, base_dir, "order_pages"))
 
 
+def page_calls(attempts: DataFrame) -> DataFrame:
+    """One row per call for a page: failed attempts before its first success, and the time they took.
+
+    A call has a handful of attempts, so its window is small.
+    """
+    attempt = F.struct("started_at", "attempt_id")
+    ok = F.coalesce((F.col("code") == 200) & (F.coalesce("sub_code", F.lit("")) == ""), F.lit(False))
+    known = attempts.withColumns({"attempt": attempt, "ok": ok})
+    known = known.withColumn("success", F.min(F.when(F.col("ok"), F.col("attempt"))).over(Window.partitionBy("call_id")))
+    failed = F.col("success").isNull() | (F.col("attempt") < F.col("success"))
+    calls = known.groupBy("call_id").agg(
+        F.min_by(F.struct("window_start", "window_end", "page_index"), "attempt").alias("first"),
+        F.max("ok").alias("succeeded"), F.count_if(failed).alias("failed_attempts"),
+        F.count_if(failed & (F.col("code") == 429)).alias("rate_limited"),
+        F.count_if(failed & F.col("code").isNull()).alias("unanswered"),
+        F.min("started_at").alias("began"),
+        F.coalesce(F.min("success.started_at"), F.max_by("ended_at", "attempt")).alias("until"))
+    lost = (F.col("until") - F.col("began")).cast("interval second").cast("decimal(18,6)").cast("double")
+    return calls.select("call_id", "first.*", "succeeded", "failed_attempts", "rate_limited", "unanswered", lost.alias("lost_seconds"))
+
+
+def window_retries(calls: DataFrame) -> DataFrame:
+    """Totals of :func:`page_calls` per requested window; ``partly_unread`` where a call never succeeded."""
+    return calls.groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("calls"), *[F.sum(c).alias(c) for c in ("failed_attempts", "rate_limited", "unanswered", "lost_seconds")],
+        F.max(~F.col("succeeded")).alias("partly_unread"))
+
+
+def order_pages_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed attempts before each order page, and the time lost to them."""
+    return page_calls(read_table(spark, base_dir, "page_attempts"))
+
+
 # -- estimates ---------------------------------------------------------------------
 
 def approx_distinct_buyers_by_shop_day(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

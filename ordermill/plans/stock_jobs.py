@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ordermill.contracts import STOCK_CONTRACT, STOCK_RECORD_MAP, labels, types
 from ordermill.functions import blank_to_null, parse_decimal, parse_timestamp, ratio, round_half_up
 from ordermill.operators.clean import round_by_column_class as round_op
-from ordermill.operators.merge import union_batches as union_op
 from ordermill.operators.reshape import label_columns
 from ordermill.operators.timeranges import as_date
 from ordermill.plans.order_jobs import AS_OF, order_history
@@ -221,15 +220,9 @@ def stock_records_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-warehouse record tables, each with only its own keys, unioned by name."""
-    records, _ = stock_records(spark, base_dir)
-    pairs = (records.select("warehouse_code", F.explode(F.map_keys("record")).alias("k")).distinct()
-             .groupBy("warehouse_code").agg(F.sort_array(F.collect_list("k")).alias("keys")).collect())
-    batches = [
-        records_to_table(records.where(F.col("warehouse_code").eqNullSafe(F.lit(r["warehouse_code"]))), r["keys"])
-        for r in sorted(pairs, key=lambda r: str(r["warehouse_code"]))
-    ]
-    return union_op(batches)
+    """The records of all warehouses in one table, in one pass over the feed. A key
+    that a warehouse's records lack reads null there."""
+    return records_to_table(stock_records(spark, base_dir)[0])
 
 
 def round_by_column_class(spark: SparkSession, base_dir: str) -> DataFrame:
