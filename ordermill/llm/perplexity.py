@@ -5,8 +5,9 @@ block per shard, and each shard is merged once and written as sorted arrays to t
 shared folder. Scoring tasks map these files into memory, so the model may be larger
 than a worker's memory and grows with the corpus.
 
-Tokens are words in lower case (A-Z), then one end mark per text. Words seen only
-once in training share one entry for unknown words in the smoothed model.
+Tokens are words in lower case (A-Z), then one end mark per text. Every word of the
+training texts has its own probability, however rare it is. One further word stands for
+all others: it has only the share that smoothing gives to every word alike.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from ordermill.sources.tables import table_path
 #: Distinct keys that one shard holds at most, if no two texts share a key.
 SHARD_KEYS = 6_000_000
 
-#: Keys of marks that no text contains: end of text, start of text, unknown word.
+#: Keys of marks that no text contains: end of text, start of text, any word not seen in training.
 END, START, UNKNOWN = (np.uint64(k) for k in (0x5DEECE66D1234567, 0xA5A5F00D9E3779B9, 0xD1B54A32D192ED03))
 
 _BLOCK = "shard int, keys binary, counts binary"
@@ -105,7 +106,7 @@ class Lookup:
         return ((int(i), slice(cuts[i], cuts[i + 1])) for i in np.flatnonzero(np.diff(cuts)))
 
     def ids(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For sorted distinct keys: the number of each word (rare ones as unknown) and its count."""
+        """For sorted distinct keys: the number of each word (new ones as unknown) and its count."""
         ids, counts = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
         for s, part in self._sharded(keys, self.model.edges):
             have, times = self.words[s]
@@ -113,12 +114,7 @@ class Lookup:
             if len(have):
                 found = have[at] == keys[part]
                 counts[part] = np.where(found, times[at], 0)
-                ids[part] = np.where(found & ((times[at] > 1) | (times[at] == 0)), at + self.model.bases[s], -1)
-        ends = np.isin(keys, (END, START))
-        if ends.any():  # marks are known however rare they are
-            for i in np.flatnonzero(ends):
-                s = int(np.searchsorted(self.model.edges, keys[i], side="right"))
-                ids[i] = np.searchsorted(self.words[s][0], keys[i]) + self.model.bases[s]
+                ids[part] = np.where(found, at + self.model.bases[s], -1)
         return np.where(ids < 0, getattr(self, "unknown", -1), ids), counts
 
     def number(self, found: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,7 +145,8 @@ class Lookup:
         share = lambda c, d, n: (np.maximum(c - d[np.minimum(c, 3)], 0), n[..., 1:] @ d[1:])
         some, left = share(heads, model.before_discounts, model.before_stats)
         n = max(int(model.before_stats[0]), 1)
-        lower = (some + (left if model.before_stats[0] else 1) / (model.n_words + 2)) / n
+        # The words seen, of which the end mark is always one, and the unknown word.
+        lower = (some + (left if model.before_stats[0] else 1) / (max(model.n_words, 1) + 1)) / n
         some, left = share(count, model.discounts, stats)
         n = np.maximum(stats[:, 0], 1)
         p = np.where(stats[:, 0] > 0, (some + left * lower[word_back]) / n, lower[word_back])
