@@ -11,6 +11,7 @@ labelled documents. Scoring runs over whole texts, wherever the documents lie.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -129,12 +130,14 @@ def fit(x: np.ndarray, n_passages: np.ndarray, labels: np.ndarray, epochs: int =
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Network:
-    """Fit on at most :data:`MAX_TRAINING_DOCS` documents that have a 0/1 label.
+    """Fit on at most :data:`MAX_TRAINING_DOCS` of the documents in ``docs`` that have a 0/1 label.
 
     ``labels`` may repeat a key; the largest label counts. Null keys and labels are left out.
     """
     known = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).where("k IS NOT NULL AND y IN (0, 1)")
-    sample = known.groupBy("k").agg(F.max("y").alias("y")).orderBy(F.xxhash64("k"), "k").limit(MAX_TRAINING_DOCS)
+    given = docs.select(F.col(key).alias("k")).distinct()
+    sample = (known.groupBy("k").agg(F.max("y").alias("y")).join(given, "k", "left_semi")
+              .orderBy(F.xxhash64("k"), "k").limit(MAX_TRAINING_DOCS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +178,13 @@ GOOD = 0.7
 
 
 def good_documents(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text the network scores as good, with all their columns."""
+    """The rows of ``docs`` whose text the network scores as good, with all their columns.
+
+    A network fitted on no documents cannot tell good from bad; then all rows are kept, with a warning.
+    """
+    if not net.out.any():
+        warnings.warn("no labelled documents to learn quality from: all documents are kept", stacklevel=2)
+        return docs
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
