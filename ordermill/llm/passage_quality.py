@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.textarrays import Texts, mix, slices
+from ordermill.session import work_dir
 from ordermill.sources.tables import table_path
 
 PASSAGE_WORDS = 100
-#: Most labelled documents, and most passages of each, that the network is fitted on.
+#: Most labelled documents that the network is fitted on, and the number of passages after which no more are taken.
 MAX_TRAINING_DOCS = 8000
-MAX_TRAINING_PASSAGES = 32
+MAX_TRAINING_PASSAGES = 256_000
 HIDDEN, GATES = 24, 12
 
 # Classes of bytes whose shares describe a passage: each ASCII punctuation mark by
@@ -133,6 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit on at most :data:`MAX_TRAINING_DOCS` of the documents in ``docs`` that have a 0/1 label.
 
     ``labels`` may repeat a key; the largest label counts. Null keys and labels are left out.
+    Documents are taken whole, as any passage may have earned the label. Long ones make the
+    sample smaller: it ends with the document that reaches :data:`MAX_TRAINING_PASSAGES`.
     """
     known = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).where("k IS NOT NULL AND y IN (0, 1)")
     given = docs.select(F.col(key).alias("k")).distinct()
@@ -143,14 +146,21 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         for batch in batches:
             for texts in slices(batch.column(0)):
                 x, n = encode_passages(texts)
-                first = np.cumsum(n) - n
-                picks = [x[f + np.unique(np.linspace(0, c - 1, min(c, MAX_TRAINING_PASSAGES)).astype(int))] for f, c in zip(first, n, strict=True)]
+                bags = [x[end - c : end].tobytes() for end, c in zip(np.cumsum(n), n, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p.tobytes() for p in picks], pa.binary()), batch.column(1).slice(texts.first_row, texts.n),
-                     batch.column(2).slice(texts.first_row, texts.n)], names=["x", "y", "k"])
-
-    rows = (docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(sample), "k")
-            .select("t", "y", F.xxhash64("k").alias("k")).mapInArrow(run, "x binary, y int, k long").toArrow().sort_by([("k", "ascending")]))
+                    [pa.array(bags, pa.binary()), pa.array(n, pa.int64()), batch.column(1).slice(texts.first_row, texts.n),
+                     batch.column(2).slice(texts.first_row, texts.n)], names=["x", "n", "y", "k"])
+
+    # Stored, so that the driver can choose by the numbers of passages before it fetches any.
+    path, kind = work_dir(docs.sparkSession, "training-passages"), "x binary, n long, y int, k long"
+    (docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(sample), "k")
+     .select("t", "y", F.xxhash64("k").alias("k")).mapInArrow(run, kind).write.parquet(path))
+    encoded = docs.sparkSession.read.schema(kind).parquet(path)
+    sizes = encoded.groupBy("k").agg(F.sum("n").alias("n")).toArrow().sort_by([("k", "ascending")])
+    n = sizes["n"].to_numpy()
+    taken = sizes["k"].to_numpy()[np.cumsum(n) - n < MAX_TRAINING_PASSAGES]
+    last = int(taken[-1]) if len(taken) else 0
+    rows = encoded.where(F.col("k") <= last).select("x", "y", "k").toArrow().sort_by([("k", "ascending")])
     bags = [np.frombuffer(b, np.float32).reshape(-1, N_FEATURES) for b in rows["x"].to_pylist()]
     x = np.concatenate(bags) if bags else np.zeros((0, N_FEATURES), np.float32)
     return fit(x, np.array([len(b) for b in bags], int), rows["y"].to_numpy().astype(np.float32))

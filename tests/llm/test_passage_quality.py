@@ -25,3 +25,13 @@ def test_without_labels_of_the_given_documents_all_are_kept(spark):
     net = passage_quality.train(docs, labels)
     with pytest.warns(UserWarning, match="no labelled documents"):
         assert passage_quality.good_documents(docs, net).count() == 60
+
+
+@pytest.mark.parametrize("most, taken", [(passage_quality.MAX_TRAINING_PASSAGES, 4), (60, 2)])
+def test_training_takes_documents_whole(spark, monkeypatch, most, taken):
+    fitted = []
+    monkeypatch.setattr(passage_quality, "fit", lambda x, n_passages, labels: fitted.append((len(x), [*n_passages], len(labels))))
+    monkeypatch.setattr(passage_quality, "MAX_TRAINING_PASSAGES", most)
+    docs = spark.createDataFrame([(i, "word " * 5000) for i in range(4)], "doc_id long, text string")
+    passage_quality.train(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert fitted == [(50 * taken, [50] * taken, taken)]
