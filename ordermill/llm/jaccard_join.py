@@ -3,7 +3,7 @@
 The shingle hashes of a set are XORed into a parity sketch: what two sets share cancels
 out, so the parts in which two sketches differ cannot outnumber the shingles in which the sets
 differ. Per band of set sizes, a sketch has more blocks than a linked pair may differ in. By the
-pigeonhole principle linked documents have an equal block, and Spark joins on blocks.
+pigeonhole principle linked documents have equal blocks, also among the rarest ones of each, and Spark joins on these.
 
 Equal sets count as one node, whatever number of documents has them. Of the nodes that
 share a block, each is first compared with one of them only; after that, just nodes of
@@ -33,6 +33,9 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Ratio of the largest to the smallest set of a size band.
 BAND_RATIO = 1.4
+#: Share of a sketch's blocks, beyond those in which linked sets may differ, that is added so that frequent blocks can be left out.
+SPARE = 0.3
+_FILLED = np.uint64((1 << 63) - 1)
 #: 64-bit words of the short sketch that every set has, and their columns.
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -80,11 +83,15 @@ class Bands:
         while self.lower[-1] < 1 << 40:
             self.lower.append(int(self.lower[-1] * BAND_RATIO) + 1)
 
-    def blocks(self, shingles: np.ndarray) -> np.ndarray:
-        """What a set is joined on: linked sets of different content have one of these in common."""
+    def blocks(self, shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """What a set is joined on, by band: the band, how many of its most frequent blocks may be left out, and the blocks.
+
+        Two linked sets have more blocks of one band in common than may be left out. Negative blocks are
+        empty and count as the most frequent.
+        """
         n = len(shingles)
         if n < self.smallest:
-            return np.zeros(0, np.uint64)
+            return []
         own = int(np.searchsorted(self.lower, n, side="right")) - 1
         found = []
         for band in (own, own + 1):
@@ -93,20 +100,25 @@ class Bands:
             seed = mix(np.array([band + 1], np.uint64))
             if band == 0:  # the whole set, and the set without each of its shingles
                 all_ = np.bitwise_xor.reduce(shingles)
-                found.append(mix(np.append(shingles ^ all_, all_)) ^ seed)
+                found.append((band, 0, (mix(np.append(shingles ^ all_, all_)) ^ seed) & _FILLED))
                 continue
             differ = self.differ(self.lower[band + 1] - 1)
-            spare = differ // 40 + 2
+            spare = int(SPARE * (differ + 1)) + 2
             n_blocks = differ + 1 + spare
             # Ascending hashes come to ascending blocks.
             block = ((shingles >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).astype(np.int64)
             first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
             values = np.zeros(n_blocks, np.uint64)
             values[block[first]] = np.bitwise_xor.reduceat(mix(shingles), first)
-            # Only a set with more empty blocks than there are to spare is joined on these too.
-            keep = np.ones(n_blocks, bool) if n_blocks - len(first) > spare else np.isin(np.arange(n_blocks), block[first])
-            found.append(mix(values + np.arange(n_blocks, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ seed)[keep])
-        return np.concatenate(found)
+            values = mix(values + np.arange(n_blocks, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ seed) & _FILLED
+            empty = np.ones(n_blocks, bool)
+            empty[block[first]] = False
+            n_empty = n_blocks - len(first)
+            if n_empty <= spare:
+                found.append((band, spare - n_empty, values[~empty]))
+            else:
+                found.append((band, spare, np.where(empty, values | ~_FILLED, values)))
+        return found
 
 
 def _sketch(shingles: np.ndarray, n_bits: int = 64 * SKETCH_WORDS) -> np.ndarray:
@@ -159,20 +171,24 @@ def _per_set(docs: DataFrame, key: str, text: str, n: int, percent: int) -> tupl
         for batch in batches:
             for texts in slices(batch.column(0)):
                 shingles, first = shingle_sets(texts, n)
-                blocks, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                blocks, rows = [np.zeros(0, np.uint64)], []
                 for a, b in zip(first, first[1:]):
                     if b > a and (name := node(shingles[a:b])) not in seen:
                         seen.add(name)
-                        blocks.append(bands.blocks(shingles[a:b]))
-                        nodes.append(np.full(len(blocks[-1]), name))
+                        for band, spare, found in bands.blocks(shingles[a:b]):
+                            blocks.append(found)
+                            rows.append((name, band, spare, len(found)))
                 if len(seen) > 1_000_000:
                     seen.clear()
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(blocks).view(np.int64)), pa.array(np.concatenate(nodes))], names=["block", "node"])
+                nodes, band, spare, times = np.array(rows, np.int64).reshape(-1, 4).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(blocks).view(np.int64)), pa.array(np.repeat(nodes, times)), pa.array(np.repeat(band.astype(np.int8), times)),
+                     pa.array(np.repeat(spare.astype(np.int32), times))], names=["block", "node", "band", "spare"])
 
     kind = docs.schema[key].dataType.simpleString()
     columns = ", ".join(f"{c} long" for c in SKETCH)
     return (docs.select(key, text).mapInArrow(describe, f"id {kind}, n_shingles long, node long, sketch binary, {columns}"),
-            docs.select(text).mapInArrow(cut, "block long, node long"))
+            docs.select(text).mapInArrow(cut, "block long, node long, band byte, spare int"))
 
 
 def _apart() -> Column:
@@ -264,9 +280,16 @@ def near_duplicates(
     nodes = store(described.where("n_shingles > 0").groupBy("node").agg(
         F.min("id").alias("id"), *(F.first(c).alias(c) for c in ["n_shingles", "sketch", *SKETCH])))
 
+    # Every node leaves out its most frequent blocks, in one order for all. These are the blocks of passages that many texts share.
+    same = Window.partitionBy("block")
+    shared = blocks.withColumns({"times": F.count("*").over(same), "other": F.min("node").over(same) != F.max("node").over(same)})
+    shared = shared.where("other").drop("other").distinct()
+    place = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.col("block") >= 0, F.desc("times"), "block"))
+    shared = shared.withColumn("place", place).where("place > spare").select("block", "node")
+
     # Within each block every node meets the smallest one.
     hub = F.first("node").over(Window.partitionBy("block").orderBy("node"))
-    met = store(blocks.withColumn("hub", hub).where("node != hub").distinct())
+    met = store(shared.withColumn("hub", hub).where("node != hub"))
     candidates = met.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
     def near(pairs: DataFrame) -> DataFrame:

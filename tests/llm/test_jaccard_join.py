@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from ordermill.llm.jaccard_join import Bands, near_duplicates
 
@@ -13,9 +14,9 @@ def shingles(text, n=4):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def by_hand(rows):
+def by_hand(rows, n, percent):
     """Set sizes and components from all pairs."""
-    sets = [(i, shingles(t)) for i, t in rows]
+    sets = [(i, shingles(t, n)) for i, t in rows]
     parent = list(range(len(sets)))
 
     def top(x):
@@ -25,7 +26,7 @@ def by_hand(rows):
 
     for x, (_, a) in enumerate(sets):
         for y, (_, b) in enumerate(sets[:x]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 parent[top(x)] = top(y)
     groups = {}
     for x, (i, _) in enumerate(sets):
@@ -41,7 +42,8 @@ def edited(rng, words, changes):
     return " ".join(words)
 
 
-def test_components_agree_with_all_pairs(spark):
+@pytest.mark.parametrize("n, percent", [(4, 85), (5, 80)])
+def test_components_agree_with_all_pairs(spark, n, percent):
     rng = random.Random(11)
     texts = [None, "", " \n ", "one", "ONE", "two words", "two\twords ", "a b c", "a b c d", "A b c d", "a b c d e", "x " * 500]
     passage = [f"shared{i}" for i in range(40)]
@@ -56,12 +58,12 @@ def test_components_agree_with_all_pairs(spark):
     rows = [(i * 3 % 1009, t) for i, t in enumerate(texts)]
     rows += rows[20:24]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS node", "2 AS id")
-    got = sorted(map(tuple, near_duplicates(docs).collect()))
-    assert got == by_hand(rows)
+    got = sorted(map(tuple, near_duplicates(docs, shingle_words=n, percent=percent).collect()))
+    assert got == by_hand(rows, n, percent)
     assert near_duplicates(docs.where("false")).count() == 0
 
 
-def test_linked_sets_always_share_a_block():
+def test_linked_sets_share_a_block_that_neither_leaves_out():
     rng = np.random.default_rng(4)
     for step in range(4000):
         percent = (85, 80)[step % 2]
@@ -72,5 +74,9 @@ def test_linked_sets_always_share_a_block():
         values = rng.integers(0, 1 << 63, common + apart).astype(np.uint64) * np.uint64(2)
         a, b = np.sort(values[:common + extra]), np.sort(np.concatenate((values[:common], values[common + extra:])))
         assert 100 * common >= percent * (common + apart)
-        if apart:
-            assert len(np.intersect1d(bands.blocks(a), bands.blocks(b))), (len(a), len(b), common)
+        if not apart:
+            continue
+        # Any order of the blocks will do, as long as it is the same for both sets and empty ones come first.
+        order = lambda blocks: sorted(blocks.view(np.int64).tolist(), key=lambda b: (b >= 0, b * 0x9E3779B97F4A7C15 % (1 << 61)))
+        kept = [{(band, b) for band, spare, blocks in bands.blocks(x) for b in order(blocks)[spare:]} for x in (a, b)]
+        assert kept[0] & kept[1], (len(a), len(b), common)
