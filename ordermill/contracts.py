@@ -73,6 +73,11 @@ WAREHOUSES_DDL = (
     "isDelete bigint, gmtModified string"
 )
 
+STOCK_EXPORTS_DDL = (
+    "row_id long, file_id long, file_name string, landed_at timestamp_ntz, row_no long, "
+    "cells array<struct<header: string, value: string>>"
+)
+
 CHANNELS_DDL = (
     "channelId string, channelCode string, channelName string, channelType string, "
     "companyName string, departName string, isBlockup bigint, gmtModified string"
@@ -85,6 +90,7 @@ SOURCE_DDL = {
     "stock_pages": STOCK_PAGES_DDL,
     "lot_stock": LOT_STOCK_DDL,
     "header_exports": HEADER_EXPORTS_DDL,
+    "stock_exports": STOCK_EXPORTS_DDL,
     "warehouses": WAREHOUSES_DDL,
     "channels": CHANNELS_DDL,
 }

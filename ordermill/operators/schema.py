@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
-from ordermill.functions import parse_timestamp
+from ordermill.functions import as_col, parse_timestamp
 
 # Value tests, tried in order; the first that every non-empty value passes wins.
 _INTEGER = r"^-?(0|[1-9][0-9]*)$"
@@ -20,10 +20,6 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def _name_is_date(name: str) -> bool:
-    return "日期" in name or name.lower().endswith("date")
-
-
 def infer_column_types(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per text column: ``column_name``, ``spark_type``.
 
@@ -37,28 +33,30 @@ def infer_column_types(df: DataFrame, columns: Iterable[str] | None = None) -> D
     names = list(columns) if columns is not None else [
         f.name for f in df.schema.fields if isinstance(f.dataType, StringType)
     ]
-    aggs = []
-    for i, n in enumerate(names):
-        v = F.col(_q(n))
-        present = v.isNotNull() & (v != "")
-        aggs += [
-            F.count_if(present).alias(f"n{i}"),
-            F.bool_and(F.when(present, v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull())).alias(f"i{i}"),
-            F.bool_and(F.when(present, v.rlike(_DECIMAL))).alias(f"d{i}"),
-            F.bool_and(F.when(present, parse_timestamp(v).isNotNull())).alias(f"t{i}"),
-            F.bool_and(F.when(present, F.lower(v).isin("true", "false"))).alias(f"b{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, n in enumerate(names):
-        has = F.col(f"n{i}") > 0
-        kind = (F.when(has & F.col(f"i{i}"), "bigint")
-                .when(has & F.col(f"d{i}"), "decimal(18,6)")
-                .when(has & F.col(f"t{i}"), "timestamp")
-                .when(has & F.col(f"b{i}"), "boolean")
-                .otherwise("date" if _name_is_date(n) else "string"))
-        rows.append(F.struct(F.lit(n).alias("column_name"), kind.alias("spark_type")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.column_name", "r.spark_type")
+    aggs = [agg for i, n in enumerate(names) for agg in kinds_of_value(F.when(F.col(_q(n)) != "", F.col(_q(n))), str(i))]
+    rows = [F.struct(F.lit(n).alias("column_name"), inferred_type(F.lit(n), str(i)).alias("spark_type")) for i, n in enumerate(names)]
+    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.column_name", "r.spark_type")
+
+
+def kinds_of_value(value: str | Column, suffix: str = "") -> list[Column]:
+    """Aggregates that tell which storage types hold every non-null value, for :func:`inferred_type`."""
+    v = as_col(value)
+    return [
+        F.bool_and(F.when(v.isNotNull(), v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull())).alias(f"all_integer{suffix}"),
+        F.bool_and(v.rlike(_DECIMAL)).alias(f"all_decimal{suffix}"),
+        F.bool_and(F.when(v.isNotNull(), parse_timestamp(v).isNotNull())).alias(f"all_time{suffix}"),
+        F.bool_and(F.lower(v).isin("true", "false")).alias(f"all_boolean{suffix}"),
+    ]
+
+
+def inferred_type(name: str | Column, suffix: str = "") -> Column:
+    """The storage type of a column called ``name``, from the aggregates of its values."""
+    name = as_col(name)
+    return (F.when(F.col(f"all_integer{suffix}"), "bigint")
+            .when(F.col(f"all_decimal{suffix}"), "decimal(18,6)")
+            .when(F.col(f"all_time{suffix}"), "timestamp")
+            .when(F.col(f"all_boolean{suffix}"), "boolean")
+            .when(name.contains("日期") | F.lower(name).endswith("date"), "date").otherwise("string"))
 
 
 def evolve_schema(target: StructType, batch: DataFrame, inferred: dict[str, str] | None = None) -> StructType:

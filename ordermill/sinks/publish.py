@@ -117,7 +117,7 @@ class PublishedTable:
             .option("basePath", self.data_dir)
             .parquet(*paths)
         )
-        return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+        return df.select(*[F.col(f"`{f.name.replace('`', '``')}`") for f in schema.fields])
 
     # -- writing ------------------------------------------------------------
 
