@@ -38,7 +38,7 @@ from ordermill.operators.clean import cast_to_contract, fill_surrogate_key, filt
 from ordermill.operators.merge import latest_per_key
 from ordermill.operators.metrics import line_margin_metrics, resolve_line_fallbacks
 from ordermill.operators.reshape import flatten_order_lines, rename_to_contract
-from ordermill.operators.timeranges import as_date, filter_trailing_days
+from ordermill.operators.timeranges import as_date, trailing_days_bounds
 from ordermill.sinks.csv import write_csv
 from ordermill.sinks.keyed import publish_replace_by_keys
 from ordermill.sinks.publish import PublishedTable
@@ -145,6 +145,22 @@ def latest_records(records: DataFrame, extra_keys: tuple[str, ...] = ()) -> Data
     return latest_per_key(records, [*extra_keys, "tradeNo"], ["fetched_at", "page_id", "tradeNo"])
 
 
+def payload_in_range(orders: DataFrame, as_of, days: int) -> DataFrame:
+    """All order records, ``in_range`` telling those placed in the trailing ``days + 1`` calendar days; of the others
+    only the columns that tell the latest record are read, so that choosing it moves no nested lines outside the range.
+    """
+    start, end = trailing_days_bounds(as_of, days)
+    time = parse_timestamp("tradeTime")
+    inside = F.coalesce((time >= start) & (time < end), F.lit(False))
+    # Times are text in one form, so the same range holds for the text; the scan skips what is outside.
+    text = [F.date_format(bound, "yyyy-MM-dd HH:mm:ss") for bound in (start, end)]
+    within = orders.where((F.col("tradeTime") >= text[0]) & (F.col("tradeTime") < text[1]) & inside)
+    order = ("tradeNo", "fetched_at", "page_id")
+    rest = orders.where(~inside).select(*[
+        F.col(f.name) if f.name in order else F.lit(None).cast(f.dataType).alias(f.name) for f in orders.schema.fields])
+    return within.withColumn("in_range", F.lit(True)).union(rest.withColumn("in_range", F.lit(False)))
+
+
 def sales_order_lines(orders: DataFrame, pages: DataFrame, as_of, days: int = 30,
                       cast_errors: Observation | None = None, working: bool = False) -> DataFrame:
     """The order-line fact for orders placed in the trailing ``days + 1`` calendar days.
@@ -152,9 +168,8 @@ def sales_order_lines(orders: DataFrame, pages: DataFrame, as_of, days: int = 30
     Records of rejected pages are ignored; per order the latest record is used
     and kept when its order time is in range.
     """
-    recs = accepted_order_records(orders, pages)
-    latest = latest_records(recs)
-    in_range = filter_trailing_days(latest, parse_timestamp("tradeTime"), as_of, days)
+    latest = latest_records(accepted_order_records(payload_in_range(orders, as_of, days), pages))
+    in_range = latest.where("in_range").drop("in_range")
     return finalize_lines(order_lines(in_range, F.lit(as_date(as_of)), cast_errors), working)
 
 

@@ -72,13 +72,21 @@ def warehouse_stock(spark: SparkSession, base_dir: str, as_of=STOCK_DAY) -> Data
     return published
 
 
+def load_stock_days(table: PublishedTable, stock_pages: DataFrame) -> None:
+    """Replace the snapshot of every day that ``stock_pages`` has a successful response for.
+
+    A day whose responses hold no records ends up empty; other days stay as they are.
+    """
+    snaps = conform_stock_records(unwrap_op(stock_pages)[0], F.to_date("requested_at"))
+    pulled = stock_pages.where("code = 200").select(F.to_date("requested_at")).distinct()
+    table.replace_partitions(snaps, [r[0] for r in pulled.collect()])
+
+
 def stock_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One snapshot per pull day, published as one partition per ``data_date``;
     reloading a day replaces exactly that day's partition."""
     table = PublishedTable(spark, work_dir(spark, "stock_history"), partition_by="data_date")
-    snaps = all_stock_snapshots(spark, base_dir)
-    days = [r[0] for r in snaps.select("data_date").distinct().collect()]
-    table.replace_partitions(snaps, days)
+    load_stock_days(table, read_table(spark, base_dir, "stock_pages"))
     return table.read().select("warehouse_name", "goods_no", "available_qty", "stock_qty", "stock_value",
                                "data_date")
 

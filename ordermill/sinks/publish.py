@@ -12,9 +12,11 @@ exactly the folders it lists, so it never sees a table empty or half written.
 A failed write leaves no manifest and the previous version stays current.
 Older runs stay on disk for readers still using them.
 
-A manifest maps segments to folders. An unpartitioned table has one segment;
-a partitioned table has one per partition value, so replacing a day or a month
-rewrites only that partition and leaves the others' files untouched.
+A manifest maps each segment to the folders that hold it. An unpartitioned table
+has one segment; a partitioned table has one per partition value, so replacing a
+day or a month rewrites only that partition and leaves the others' files
+untouched. An append adds a folder to the segments it has rows for; a segment
+that would reach ``MAX_FOLDERS`` of them is written anew as one.
 
 One writer per table is assumed; a second writer racing for the same version
 fails on the create-once manifest instead of losing data.
@@ -32,6 +34,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill.session import HadoopFS
 
+# Folders that appends may leave in a segment before it is compacted.
+MAX_FOLDERS = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Characters Hive-style partition folder names percent-encode.
 _ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(i) for i in range(1, 32)} | {chr(127)}
@@ -88,7 +93,10 @@ class PublishedTable:
         if not versions:
             return None
         v = versions[-1] if version is None else version
-        return json.loads(self.fs.read_text(f"{self.commits_dir}/{v:012d}.json"))
+        found = json.loads(self.fs.read_text(f"{self.commits_dir}/{v:012d}.json"))
+        # Earlier manifests name the one folder of a segment without a list.
+        found["segments"] = {k: [f] if isinstance(f, str) else f for k, f in found["segments"].items()}
+        return found
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -108,7 +116,9 @@ class PublishedTable:
         if m is None:
             raise FileNotFoundError(f"no published version under {self.root}")
         schema = StructType.fromJson(json.loads(m["schema"]))
-        paths = list(m["segments"].values())
+        return self._read_folders([f for folders in m["segments"].values() for f in folders], schema)
+
+    def _read_folders(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
         read_schema = StructType(list(schema.fields) + [StructField("run", StringType())])
@@ -121,7 +131,7 @@ class PublishedTable:
 
     # -- writing ------------------------------------------------------------
 
-    def _write(self, df: DataFrame, partition_by: str | None) -> tuple[dict[str, str], int]:
+    def _write(self, df: DataFrame, partition_by: str | None) -> tuple[dict[str, list[str]], int]:
         run_dir = f"{self.data_dir}/run={uuid.uuid4().hex}"
         obs = Observation("publish")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -133,15 +143,15 @@ class PublishedTable:
         if partition_by:
             prefix = f"{partition_by}="
             segments = {
-                name: f"{run_dir}/{name}"
+                name: [f"{run_dir}/{name}"]
                 for name in self.fs.list_names(run_dir, dirs_only=True)
                 if name.startswith(prefix)
             }
         else:
-            segments = {"*": run_dir} if rows else {}
+            segments = {"*": [run_dir]} if rows else {}
         return segments, rows
 
-    def _commit(self, schema: StructType, segments: dict[str, str], rows: int, info: dict,
+    def _commit(self, schema: StructType, segments: dict[str, list[str]], rows: int, info: dict,
                 base: dict | None, partition_by: str | None) -> int:
         version = (self.versions() or [0])[-1] + 1
         if base is not None and base.get("version") != version - 1:
@@ -189,6 +199,25 @@ class PublishedTable:
         version = self._commit(df.schema, {**kept, **segments}, rows, info, base, part)
         return PublishResult(version, rows, True, info)
 
+    def append(self, df: DataFrame, *, info: dict | None = None) -> PublishResult:
+        """Add ``df``'s rows, which have the table's columns, and leave all files as they are.
+
+        The first append makes the table. Appending no rows still publishes ``info``.
+        """
+        part, base = self.partition_by, self.manifest()
+        if base:
+            df = df.select(*[F.col(f"`{n.replace('`', '``')}`") for n in self.schema().names])
+        added, rows = self._write(df, part)
+        segments = dict(base["segments"]) if base else {}
+        full = []
+        for name, folders in added.items():
+            segments[name] = [*segments.get(name, []), *folders]
+            full += segments[name] if len(segments[name]) >= MAX_FOLDERS else []
+        if full:
+            segments |= self._write(self._read_folders(full, df.schema), part)[0]
+        info = dict(info or {}, rows=rows)
+        return PublishResult(self._commit(df.schema, segments, rows, info, base, part), rows, True, info)
+
     def last_info(self) -> dict:
         m = self.manifest()
         return m["info"] if m else {}

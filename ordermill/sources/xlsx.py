@@ -1,9 +1,9 @@
 """Read many export workbooks (.xlsx) in parallel, as text.
 
-Workbooks are listed and loaded with Spark's ``binaryFile`` source, spread one
-per partition, and parsed inside the tasks by ``mapInPandas`` with the
-standard library (``zipfile`` and ``xml.etree``): the first sheet of each
-workbook, header row first, data rows below. Cells come back as text: shared
+Spark lists the workbooks, and each is read and parsed in a task of its own with
+the standard library (``zipfile`` and ``xml.etree``): the first sheet of each
+workbook, header row first, data rows below. Rows are handed on in batches, so a
+task holds the file and its shared strings, not the sheet. Cells come back as text: shared
 and inline strings as themselves, numbers as written in the file, booleans
 as ``TRUE``/``FALSE``; a missing cell (a sparse row) is null. The reader is
 chosen by file extension, so ``.csv`` exports go to the CSV reader instead.
@@ -15,9 +15,12 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import unquote
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
+#: Rows of a sheet that a task hands on together.
+BATCH_ROWS = 5000
 CELLS_SCHEMA = "workbook string, sheet string, row_no int, cells map<string, string>"
 
 
@@ -55,20 +60,23 @@ def _first_sheet_path(z: zipfile.ZipFile) -> tuple[str, str]:
     raise ValueError("workbook has no first sheet")
 
 
-def parse_first_sheet(data: bytes) -> tuple[str, list[tuple[int, dict[int, str]]]]:
-    """(sheet name, [(row number, {column index: text})]) of a workbook's first sheet."""
+def first_sheet_rows(data: bytes) -> Iterator[tuple[str, int, dict[int, str]]]:
+    """``sheet name, row number, {column index: text}`` of a workbook's first sheet, row by row."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
         name, path = _first_sheet_path(z)
-        rows = []
         with z.open(path) as f:
-            for _, el in ET.iterparse(f):
+            parents = []
+            for event, el in ET.iterparse(f, ("start", "end")):
+                if event == "start":
+                    parents.append(el)
+                    continue
+                parents.pop()
                 if el.tag != f"{{{_NS['m']}}}row":
                     continue
-                r = int(el.get("r"))
                 cells = {}
                 for c in el.findall("m:c", _NS):
                     kind, v = c.get("t"), c.find("m:v", _NS)
@@ -83,35 +91,34 @@ def parse_first_sheet(data: bytes) -> tuple[str, list[tuple[int, dict[int, str]]
                     else:
                         value = v.text or ""
                     cells[_col_index(c.get("r"))] = value
-                rows.append((r, cells))
-                el.clear()
-        return name, rows
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            sheet, rows = parse_first_sheet(bytes(content))
-            if not rows:
-                continue
-            header_row = min(r for r, _ in rows)
-            header = {i: v for r, cells in rows if r == header_row for i, v in cells.items()}
-            for r, cells in rows:
-                if r == header_row:
-                    continue
-                out.append((posixpath.basename(path), sheet, r - header_row,
-                            {header[i]: v for i, v in cells.items() if i in header}))
-        yield pd.DataFrame(out, columns=["workbook", "sheet", "row_no", "cells"])
+                yield name, int(el.get("r")), cells
+                parents[-1].remove(el)
+
+
+def _data_rows(path: str, data: bytes) -> Iterator[tuple[str, str, int, dict[str, str]]]:
+    header, header_row = None, 0
+    for sheet, r, cells in first_sheet_rows(data):
+        if header is None:
+            header, header_row = cells, r
+        else:
+            yield posixpath.basename(path), sheet, r - header_row, {header[i]: v for i, v in cells.items() if i in header}
+
+
+def _parse_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for path in (p for batch in batches for p in batch["path"]):
+        system, name = fs.FileSystem.from_uri(path)
+        with system.open_input_file(name) as f:
+            rows = _data_rows(unquote(path), f.read())
+        while part := list(islice(rows, BATCH_ROWS)):
+            yield pd.DataFrame(part, columns=["workbook", "sheet", "row_no", "cells"])
 
 
 def read_xlsx_cells(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """Rows of every workbook under ``path``: workbook file name, sheet, 1-based
-    data row number and a map header -> cell text."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    count = files.select("path").count()
-    spread = files.repartition(max(1, count), "path")
-    return spread.select("path", "content").mapInPandas(_parse_batches, CELLS_SCHEMA)
+    data row number and a map header -> cell text. Each workbook is one task."""
+    files = sorted(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).inputFiles())
+    paths = spark.createDataFrame(list(enumerate(files)), "number int, path string")
+    return paths.repartitionById(max(1, len(files)), "number").select("path").mapInPandas(_parse_workbooks, CELLS_SCHEMA)
 
 
 def cells_to_columns(cells: DataFrame, columns: list[str]) -> DataFrame:

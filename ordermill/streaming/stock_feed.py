@@ -3,9 +3,10 @@
 Responses land as Parquet files of ``stock_pages`` rows. Each micro-batch
 unwraps the accepted responses, conforms their records to the stock snapshot
 (``data_date`` = the request date) and appends them to that day's partition of
-the history; failed or unparsable responses go to a side table. A response
-whose ``request_id`` is already in the history is not written again, and a
-replayed micro-batch id is skipped, so restarts neither lose nor duplicate.
+the history; failed or unparsable responses go to a side table. Only new files
+are written. A response whose ``request_id`` is already in a table is not written
+there again, and each table skips a replayed micro-batch by its own mark, so
+restarts neither lose nor duplicate, wherever the run before stopped.
 """
 
 from __future__ import annotations
@@ -35,17 +36,9 @@ def run_stock_ingest_stream(spark: SparkSession, landing: str, table_root: str,
     side = PublishedTable(spark, rejected_root, partition_by="data_date")
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
-        if history.exists() and history.last_info().get(STREAM_MARK, -1) >= batch_id:
-            return
         rows, rejected = stock_batch_rows(batch_df)
-        rows = rows.checkpoint()
-        if history.exists():
-            rows = rows.join(history.read().select("request_id").distinct(), "request_id", "left_anti")
-        days = [r[0] for r in rows.select("data_date").union(rejected.select("data_date")).distinct().collect()]
-        if not days:
-            return
-        _append_days(side, rejected, days, batch_id)
-        _append_days(history, rows, days, batch_id)
+        append_new_responses(side, rejected, batch_id)
+        append_new_responses(history, rows, batch_id)
 
     query = (spark.readStream.schema(source_schema("stock_pages")).option("maxFilesPerTrigger", max_files)
              .parquet(landing).writeStream.foreachBatch(apply)
@@ -54,10 +47,15 @@ def run_stock_ingest_stream(spark: SparkSession, landing: str, table_root: str,
     return query
 
 
-def _append_days(table: PublishedTable, rows: DataFrame, days: list, batch_id: int) -> None:
-    """Append ``rows`` to the given day partitions in one atomic publish."""
+def append_new_responses(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:
+    """Append the rows of responses that ``table`` doesn't have yet, unless it has this micro-batch.
+
+    Only the days of the batch are searched for known responses.
+    """
     if table.exists():
-        old = table.read().where(F.col("data_date").isin(days))
-        table.replace_partitions(old.unionByName(rows), days, info={STREAM_MARK: batch_id})
-    else:
-        table.replace(rows, allow_empty=True, partition_by="data_date", info={STREAM_MARK: batch_id})
+        if table.last_info().get(STREAM_MARK, -1) >= batch_id:
+            return
+        days = [r[0] for r in rows.select("data_date").distinct().collect()]
+        known = table.read().where(F.col("data_date").isin(days)).select("request_id").distinct()
+        rows = rows.join(known, "request_id", "left_anti")
+    table.append(rows, info={STREAM_MARK: batch_id})
