@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.contracts import LINE_PREFIX, ORDER_LINE_COLUMNS, types, ORDER_LINE_CONTRACT
+from ordermill.contracts import LINE_PREFIX, ORDER_LINE_COLUMNS, ORDER_LINE_CONTRACT, labels, types
 from ordermill.functions import null_tokens, parse_decimal, parse_timestamp
 from ordermill.operators.clean import fill_surrogate_key as surrogate_key_op
 from ordermill.operators.clean import filter_soft_deleted as soft_delete_op
@@ -235,7 +235,7 @@ def replace_time_window(spark: SparkSession, base_dir: str, as_of=AS_OF, window=
 def reimport_order_lines(spark: SparkSession, csv_path: str, table_root: str):
     """Reload an exported order-line CSV, repair blank keys, publish it whole.
 
-    Text is read as text; null and ``nan``/``None``/``NaT`` become ``''``; a
+    The header may hold column names or display labels. Text is read as text; null and ``nan``/``None``/``NaT`` become ``''``; a
     blank ``sub_trade_id`` becomes ``<trade_no>_<goods_no>_<k>``, k counting
     from 0 over the order's blank-key rows ordered by all columns; then empty
     text becomes null and columns are cast back to the contract types.
@@ -248,7 +248,8 @@ def reimport_order_lines(spark: SparkSession, csv_path: str, table_root: str):
     from ordermill.functions import is_blank
     from pyspark.sql import Window
 
-    text = blank_text_nulls(read_csv_text(spark, csv_path))
+    names = {label: c for c, label in labels(ORDER_LINE_CONTRACT).items()}
+    text = blank_text_nulls(read_csv_text(spark, csv_path).withColumnsRenamed(names))
     order_all = [F.col(f"`{c}`") for c in text.columns]
     blank = is_blank("sub_trade_id")
     w = Window.partitionBy("trade_no", blank).orderBy(*order_all)

@@ -30,6 +30,7 @@ from ordermill.contracts import (
     ORDER_LINE_KEY,
     ORDER_LINE_MAP,
     ORDER_WORKING_DEFAULTS,
+    labels,
     source_schema,
     types,
 )
@@ -37,7 +38,7 @@ from ordermill.functions import parse_timestamp
 from ordermill.operators.clean import cast_to_contract, fill_surrogate_key, filter_soft_deleted, normalize_nulls
 from ordermill.operators.merge import latest_per_key
 from ordermill.operators.metrics import line_margin_metrics, resolve_line_fallbacks
-from ordermill.operators.reshape import flatten_order_lines, rename_to_contract
+from ordermill.operators.reshape import flatten_order_lines, label_columns, rename_to_contract
 from ordermill.operators.timeranges import as_date, trailing_days_bounds
 from ordermill.sinks.csv import write_csv
 from ordermill.sinks.keyed import publish_replace_by_keys
@@ -175,7 +176,7 @@ def sales_order_lines(orders: DataFrame, pages: DataFrame, as_of, days: int = 30
 
 def publish_sales_order_detail(spark: SparkSession, orders: DataFrame, pages: DataFrame, as_of,
                                table_root: str, export_dir: str | None = None, days: int = 30) -> JobResult:
-    """The trailing-window job: build the fact, publish it whole, export CSV.
+    """The trailing-window job: build the fact, publish it whole, export it as CSV under its display labels.
 
     Reports rejected pages, cast failures per column and repaired keys, all
     gathered while the publish runs. Nothing is published when no record is in
@@ -201,7 +202,7 @@ def publish_sales_order_detail(spark: SparkSession, orders: DataFrame, pages: Da
         return JobResult(spark.createDataFrame([], fact.schema), metrics)
     published = table.read()
     if export_dir and result.published:
-        write_csv(published, export_dir)
+        write_csv(label_columns(published, labels(ORDER_LINE_CONTRACT)), export_dir)
         metrics["export"] = export_dir
     return JobResult(published, metrics)
 

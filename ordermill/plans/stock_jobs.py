@@ -218,6 +218,32 @@ def total_stock_snapshot(spark: SparkSession, base_dir: str, as_of=STOCK_DAY, ru
     return table.read()
 
 
+# The snapshot's columns that are not plain text, by how they are rounded.
+STOCK_QUANTITIES = ("available_qty", "stock_qty", "reserved_qty", "purchase_in_transit", "transfer_in_transit",
+                    "return_in_transit", "sales_7d", "sales_30d", "sales_90d")
+STOCK_MONEY = ("cost_price", "stock_value", "price_with_tax", "price_without_tax")
+
+
+def publish_warehouse_stock(table: PublishedTable, stock: DataFrame, run_time=CHANNEL_RUN_TIME) -> DataFrame:
+    """Publish stock per warehouse whole, from the stock feed or from an export workbook.
+
+    Quantities become whole (half to even), money gets two places, the last stock-in time is a time. Columns carry
+    their display labels; ``updatetime`` is added. ``stock`` names its columns or has their labels; others are dropped.
+    """
+    label = labels(STOCK_CONTRACT)
+    stock = stock.withColumnsRenamed({text: c for c, text in label.items()})
+    typed = round_op(stock, quantities=STOCK_QUANTITIES, percents=STOCK_MONEY, times=["last_stock_in_time"])
+    columns = [c for c in label if c != "data_date"]
+    table.replace(label_columns(typed.select(*columns), label).withColumn("updatetime", F.lit(run_time).cast("timestamp_ntz")))
+    return table.read()
+
+
+def warehouse_stock_snapshot(spark: SparkSession, base_dir: str, as_of=STOCK_DAY, run_time=CHANNEL_RUN_TIME) -> DataFrame:
+    """One day's stock per warehouse, typed and labelled for readers, published whole."""
+    return publish_warehouse_stock(
+        PublishedTable(spark, work_dir(spark, "warehouse_stock_snapshot")), stock_snapshot(spark, base_dir, as_of), run_time)
+
+
 def unwrap_stock_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock_records(spark, base_dir)[0]
 
