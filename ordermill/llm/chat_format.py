@@ -86,7 +86,8 @@ def format_conversations(turns: DataFrame, ranks: dict[bytes, int], budget: int
 
     Each row holds a formatted ``text``, how many of its turns are ``repeated``, and where
     the texts under the loss mask start and end. Turns go by ``turn``, nulls first, then by role
-    and text; repeated rows stay. A null role or text is empty. Tokens are counted with ``ranks``.
+    and text; repeated rows stay. A null role or text is empty, and rows with a null ``conv_id`` are one conversation.
+    Tokens are counted with ``ranks``.
     A conversation is read as a stream, a few windows at a time, however long it is.
     """
 
@@ -130,8 +131,9 @@ def format_conversations(turns: DataFrame, ranks: dict[bytes, int], budget: int
             yield pd.DataFrame(rows, columns=["conv_id", "window", "text", "repeated", "loss_starts", "loss_ends"])
 
     ordered = (turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
-               .sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text"))
-    return ordered.mapInPandas(run, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {_RESULT}")
+               .sortWithinPartitions("conv_id", "turn", "role", "text")
+               .select(F.col("conv_id").cast("string"), "role", "text"))  # pandas makes numbers with nulls inexact
+    return ordered.mapInPandas(run, f"conv_id string, {_RESULT}").withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
 
 
 def read_turns(text: str, repeated: int = 0) -> list[Turn]:

@@ -34,7 +34,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, co
     """Write a record for every row of ``pages`` (``page_id, url, html``) to archives in ``folder``.
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes, the one with the largest
-    ``page_id`` is a response and the others are revisits that refer to it. A null page is empty.
+    ``page_id`` is a response and the others are revisits that refer to it. A null page is empty. A page without an id is
+    always a response, and its record's id ends in ``page:``.
     """
     page = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     page = page.withColumn("digest", base32_sha1(F.col("html").cast("binary")))
@@ -42,7 +43,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, co
     is_revisit = (F.octet_length("html") >= min_revisit_bytes) & (F.col("page_id") != F.col("newest"))
     http = F.concat(F.lit(_HTTP), F.octet_length("html").cast("string"), F.lit(_GAP))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    record_id = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
+    record_id = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     block = F.when(is_revisit, http).otherwise(F.concat(http, "html"))
     record = F.concat(
         F.lit(MAGIC), line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")), line("WARC-Record-ID", record_id("page_id")),

@@ -54,3 +54,10 @@ def test_windows_read_back_as_the_conversation(spark):
     assert len(mine) > 30 and all(len(r.text.encode()) <= 400 and r.text.startswith("<s>system\nturn 0 ") for r in mine)
     assert sum(r.repeated > 1 for r in mine) > len(mine) / 2  # not where the turn before is too long to repeat
     assert format_conversations(turns.where("false"), BYTES).count() == 0
+
+
+def test_ids_stay_exact_beside_null_ones(spark):
+    rows = [(9007199254740993, 0, "user", "a"), (None, 0, "user", "b"), (None, 1, "assistant", "c")]
+    windows = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1), BYTES)
+    assert windows.schema["conv_id"].dataType.simpleString() == "bigint"
+    assert {r.conv_id: [t.text for t in read_turns(r.text)] for r in windows.collect()} == {9007199254740993: ["a"], None: ["b", "c"]}

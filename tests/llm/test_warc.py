@@ -38,3 +38,12 @@ def test_no_pages(spark, scratch):
     folder = scratch("archives")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert warc.read_archives(spark, folder).count() == 0
+
+
+def test_pages_without_an_id_are_kept_apart(spark, scratch):
+    folder = scratch("archives")
+    pages = [(None, "x", "one"), (1, "x", "one"), (None, "x", "two"), (2, "x", "one")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder)
+    rows = warc.read_archives(spark, folder).collect()
+    got = sorted((r.head.split("urn:page:")[1].split(">")[0], r.payload_digest, "WARC-Type: revisit" in r.head) for r in rows)
+    assert got == sorted([("", digest("one"), False), ("1", digest("one"), True), ("", digest("two"), False), ("2", digest("one"), False)])
