@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions import blank_to_null, null_tokens
+from ordermill.functions import blank_to_null, null_tokens, ratio, round_half_up
 from ordermill.operators.clean import round_by_column_class
 from ordermill.operators.timeranges import as_date, ntz
-from ordermill.plans.orders import feed_schema_for
+from ordermill.plans.order_jobs import AS_OF
+from ordermill.plans.orders import feed_schema_for, sales_order_lines
 from ordermill.plans.stock_jobs import STOCK_DAY, stock_records, stock_snapshot
 from ordermill.sources.pages import accepted_order_records
 from ordermill.sources.tables import read_table
@@ -129,3 +130,30 @@ def stock_rebalance_plan(spark: SparkSession, base_dir: str, as_of=STOCK_DAY) ->
     total = lambda c: F.greatest(F.coalesce(F.sum(c), F.lit(0)), F.lit(0))
     return even_cover(snap.groupBy("goods_no", "warehouse_name").agg(
         F.floor(total("available_qty")).cast("decimal(18,0)").alias("available"), total("sales_30d").cast("decimal(18,4)").alias("sales")))
+
+
+def cost_bases(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """Profit per goods item at the order lines' own cost, and at the average cost of what is in stock.
+
+    Only lines with a quantity, a net amount and a cost count towards the sums; ``lines_without_cost`` tells how many have no
+    cost. The stock's unit cost is its whole value over its whole quantity, null unless that is above 0.
+    """
+    whole = F.col("sales_qty").isNotNull() & F.col("share_favourable_after_fee").isNotNull() & F.col("cost_amount").isNotNull()
+    total = lambda c: F.sum(F.when(whole, F.col(c))).cast("decimal(28,4)")
+    sold = lines.where("goods_no IS NOT NULL").groupBy("goods_no").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("cost_amount").isNull()).alias("lines_without_cost"),
+        total("sales_qty").alias("qty"), total("share_favourable_after_fee").alias("net"), total("cost_amount").alias("cost"))
+    held = stock.where("stock_value IS NOT NULL AND stock_qty IS NOT NULL").groupBy("goods_no").agg(
+        F.sum("stock_value").alias("value"), F.sum("stock_qty").alias("held"))
+    unit_cost = F.when(F.col("held") > 0, ratio("value", "held", 4, 18))
+    return sold.join(held, "goods_no", "left").withColumn("stock_unit_cost", unit_cost).select(
+        "goods_no", "lines", "lines_without_cost", "qty", "net", "stock_unit_cost",
+        (F.col("net") - F.col("cost")).cast("decimal(28,4)").alias("profit_at_order_cost"),
+        round_half_up(F.col("net") - F.col("qty").cast("decimal(19,4)") * F.col("stock_unit_cost"), 4, 28).alias("profit_at_stock_cost"))
+
+
+def cost_basis_comparison(spark: SparkSession, base_dir: str, as_of=AS_OF, stock_day=STOCK_DAY) -> DataFrame:
+    """How each goods item's profit in the trailing 31 days changes if its cost comes from current stock."""
+    columns = ["goods_no", "order_time", "sales_qty", "share_favourable_after_fee", "cost_amount"]
+    lines = sales_order_lines(read_table(spark, base_dir, "trade_orders", feed_schema_for(columns)), read_table(spark, base_dir, "order_pages"), as_of)
+    return cost_bases(lines, stock_snapshot(spark, base_dir, stock_day))

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ordermill.operators.merge import union_batches
-from ordermill.plans.goods_planning import GOODS_ATTRIBUTES, barcode_conflicts, even_cover, merge_mentions, unsold_at_expiry
+from ordermill.plans.goods_planning import GOODS_ATTRIBUTES, barcode_conflicts, cost_bases, even_cover, merge_mentions, unsold_at_expiry
 from ordermill.plans.order_reports import page_calls, retention_cohorts, window_retries
 
 
@@ -83,3 +83,13 @@ def test_cohorts_follow_customers_from_their_first_week(spark):
 def test_union_aligns_columns_by_name(spark):
     a, b = spark.createDataFrame([(1, "x")], "i int, k string"), spark.createDataFrame([("y", 2), ("y", 2)], "m string, i int")
     assert sorted(map(tuple, union_batches([a, b]).collect())) == [(1, "x", None), (2, None, "y"), (2, None, "y")]
+
+
+def test_profit_at_both_costs(spark):
+    money = "goods_no string, sales_qty decimal(18,4), share_favourable_after_fee decimal(18,4), cost_amount decimal(18,4)"
+    number = lambda *values: tuple(None if v is None else Decimal(v) for v in values)
+    lines = spark.createDataFrame([("a", *number(2, 10, 4)), ("a", *number(1, 5, None)), ("a", *number(1, "2.5", 3)), ("b", *number(None, 1, 1)), ("c", *number(3, 9, 1)), (None, *number(1, 1, 1))], money)
+    stock = spark.createDataFrame([("a", *number(3, 10)), ("a", *number(3, None)), ("a", *number(0, 0)), ("c", *number(0, 5)), ("d", *number(1, 1)), (None, *number(1, 1))],
+                                  "goods_no string, stock_qty decimal(18,4), stock_value decimal(18,4)")
+    assert sorted(map(tuple, cost_bases(lines, stock).collect())) == [
+        ("a", 3, 1, *number(3, "12.5", "3.3333", "5.5", "2.5001")), ("b", 1, 0, None, None, None, None, None), ("c", 1, 0, *number(3, 9, None, 8, None))]
