@@ -26,6 +26,17 @@ def key_exprs(keys: Sequence[str], exact: bool = False) -> list[Column]:
     return [F.col(_q(k)) if exact else ci_key(_q(k)) for k in keys]
 
 
+def key_mark(keys: Sequence[str]) -> Column:
+    """A 64-bit mark that is the same for keys equal without case or accents.
+
+    Only keys of visible ASCII characters are told apart; all others share the mark 0,
+    as they may equal keys that are spelled differently.
+    """
+    text = [F.col(_q(k)).cast("string") for k in keys]
+    plain = reduce(lambda a, b: a & b, [F.coalesce(t.rlike(r"^[!-~]*\z"), F.lit(True)) for t in text])
+    return F.when(plain, F.xxhash64(*[F.lower(t) for t in text])).otherwise(F.lit(0).cast("long"))
+
+
 def distinct_keys(df: DataFrame, keys: Sequence[str], exact: bool = False) -> DataFrame:
     """Distinct key tuples of a batch. Values equal under the collation count as one;
     each output value is the smallest (binary) spelling seen. Null keys give no row."""

@@ -174,7 +174,7 @@ def delete_by_keys(spark: SparkSession, base_dir: str, as_of=AS_OF, day=LAST_BAT
 
 def _history_before(spark: SparkSession, base_dir: str, day, name: str, working: bool = False) -> PublishedTable:
     """Publish the history built from batches before ``day`` as a new table."""
-    table = PublishedTable(spark, work_dir(spark, name), partition_by=po.HISTORY_PARTITION)
+    table = PublishedTable(spark, work_dir(spark, name), partition_by=po.HISTORY_PARTITION, key_columns=["trade_no"])
     table.replace(po.with_order_month(order_history(spark, base_dir, before=day, working=working)))
     return table
 
@@ -223,7 +223,7 @@ WINDOW = ("2026-07-01 00:00:00", "2026-08-01 00:00:00")
 
 def replace_time_window(spark: SparkSession, base_dir: str, as_of=AS_OF, window=WINDOW) -> DataFrame:
     """Replace the history's rows in a half-open window with the trailing fact's rows in it."""
-    table = PublishedTable(spark, work_dir(spark, "replace_time_window"), partition_by=po.HISTORY_PARTITION)
+    table = PublishedTable(spark, work_dir(spark, "replace_time_window"), partition_by=po.HISTORY_PARTITION, key_columns=["trade_no"])
     table.replace(po.with_order_month(order_history(spark, base_dir)))
     batch = po.with_order_month(trailing_fact(spark, base_dir, as_of))
     publish_replace_time_window(table, batch, "order_time", ntz(window[0]), ntz(window[1]))

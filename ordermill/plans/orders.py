@@ -267,7 +267,7 @@ def publish_order_history(spark: SparkSession, orders: DataFrame, pages: DataFra
     stage = spark.read.parquet(stage_dir)
     if dates is None:
         dates = sorted(r["batch_date"] for r in stage.select("batch_date").distinct().collect())
-    table = PublishedTable(spark, table_root, partition_by=HISTORY_PARTITION)
+    table = PublishedTable(spark, table_root, partition_by=HISTORY_PARTITION, key_columns=["trade_no"])
     reports = []
     for d in dates:
         batch = stage.where(F.col("batch_date") == F.lit(d)).drop("batch_date")

@@ -3,6 +3,7 @@
 A published table is a folder::
 
     <root>/data/run=<id>/[<part>=<value>/]part-*.parquet   written once, never changed
+    <root>/keys/run=<id>/<part>=<value>/part-*.parquet      marks of the keys in each of those folders
     <root>/_commits/<version>.json                          one manifest per version
 
 Every publish writes its rows to a new ``run=`` folder with an ordinary
@@ -18,6 +19,11 @@ day or a month rewrites only that partition and leaves the others' files
 untouched. An append adds a folder to the segments it has rows for; a segment
 that would reach ``MAX_FOLDERS`` of them is written anew as one.
 
+A partitioned table may name key columns. Each written folder then has a list of
+its keys' 64-bit marks beside it, so that a merge opens only the partitions that
+hold a key of its batch. A Bloom filter would be smaller, but with a million keys
+in a batch nearly every partition would seem to hold one of them.
+
 One writer per table is assumed; a second writer racing for the same version
 fails on the create-once manifest instead of losing data.
 """
@@ -26,12 +32,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ordermill.operators.merge import key_mark
 from ordermill.session import HadoopFS
 
 # Folders that appends may leave in a segment before it is compacted.
@@ -68,11 +76,12 @@ class EmptyBatchError(RuntimeError):
 class PublishedTable:
     """A Parquet table replaced by atomic version switch."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None, key_columns: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = HadoopFS(spark, self.root)
         self._partition_by = partition_by
+        self._key_columns = list(key_columns)
 
     # -- reading ------------------------------------------------------------
 
@@ -84,6 +93,10 @@ class PublishedTable:
     def data_dir(self) -> str:
         return f"{self.root}/data"
 
+    @property
+    def keys_dir(self) -> str:
+        return f"{self.root}/keys"
+
     def versions(self) -> list[int]:
         names = self.fs.list_names(self.commits_dir)
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
@@ -106,6 +119,11 @@ class PublishedTable:
         m = self.manifest()
         return m["partition_by"] if m else self._partition_by
 
+    @property
+    def key_columns(self) -> list[str]:
+        m = self.manifest()
+        return m.get("key_columns", []) if m else self._key_columns
+
     def schema(self) -> StructType | None:
         m = self.manifest()
         return StructType.fromJson(json.loads(m["schema"])) if m else None
@@ -118,6 +136,28 @@ class PublishedTable:
         schema = StructType.fromJson(json.loads(m["schema"]))
         return self._read_folders([f for folders in m["segments"].values() for f in folders], schema)
 
+    def read_holding(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows of all partitions that may hold one of the batch's ``keys``.
+
+        Only the marks of the keys are read to find them. Without marks for these keys, all rows.
+        """
+        m = self.manifest()
+        marked = m.get("key_columns", [])
+        if not m["segments"] or not marked or not set(marked) <= set(keys):
+            return self.read()
+        wanted = batch.select(key_mark(marked).alias("mark")).distinct()
+        if not wanted.where("mark = 0").isEmpty():
+            return self.read()
+        folders = [f.replace(self.data_dir, self.keys_dir, 1) for found in m["segments"].values() for f in found]
+        part = StructField(m["partition_by"], StringType())
+        marks = self.spark.read.schema(StructType([StructField("mark", LongType()), part, StructField("run", StringType())])) \
+            .option("basePath", self.keys_dir).parquet(*folders)
+        wanted = wanted.union(self.spark.range(1).select("id"))
+        hit = {partition_dir_name(part.name, r[0])
+               for r in marks.join(wanted, "mark", "left_semi").select(F.col(f"`{part.name}`")).distinct().collect()}
+        schema = StructType.fromJson(json.loads(m["schema"]))
+        return self._read_folders([f for name, found in m["segments"].items() if name in hit for f in found], schema)
+
     def _read_folders(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -147,6 +187,11 @@ class PublishedTable:
                 for name in self.fs.list_names(run_dir, dirs_only=True)
                 if name.startswith(prefix)
             }
+            marked = self.key_columns
+            if marked and segments:
+                written = self._read_folders([f for found in segments.values() for f in found], df.schema)
+                (written.select(F.col(f"`{partition_by}`"), key_mark(marked).alias("mark")).distinct()
+                 .write.partitionBy(partition_by).parquet(run_dir.replace(self.data_dir, self.keys_dir, 1)))
         else:
             segments = {"*": [run_dir]} if rows else {}
         return segments, rows
@@ -160,6 +205,7 @@ class PublishedTable:
             "version": version,
             "schema": schema.json(),
             "partition_by": partition_by,
+            "key_columns": self.key_columns if partition_by else [],
             "segments": segments,
             "info": info,
         }

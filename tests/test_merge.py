@@ -69,3 +69,25 @@ def test_latest_per_key_matches_brute_force(spark):
         if k not in want or (a, b, -i) > (want[k][0], want[k][1], -want[k][2]):
             want[k] = (a, b, i)
     assert got == want
+
+
+def test_a_merge_opens_only_partitions_that_may_hold_a_key(spark, scratch):
+    schema = "o string, l string, m string"
+    table = PublishedTable(spark, scratch("marked"), partition_by="m", key_columns=["o"])
+    rows = [("A1", "1", "x"), ("B1", "1", "y"), ("B2", "1", "y"), (None, "1", "z"), ("C1", "1", None), ("é1", "1", "w")]
+    table.replace(spark.createDataFrame(rows, schema))
+
+    def opened(*keys):
+        found = table.read_holding(spark.createDataFrame([(k,) for k in keys], "o string"), ["o", "l"])
+        return {f.split("/m=")[1].split("/")[0] for f in found.inputFiles()}
+
+    null = "__HIVE_DEFAULT_PARTITION__"
+    # A key with an accent may equal one without, so its partition is opened for every batch.
+    assert opened("b1") == {"y", "w"} and opened("a1", "c1") == {"x", null, "w"} and opened("none") == {"w"}
+    assert opened("á1") == {"x", "y", "z", "w", null}
+    publish_replace_by_keys(table, spark.createDataFrame([("a1", "9", "y"), ("E1", "9", "y")], schema), ["o"])
+    assert _rows(table.read(), "o", "l", "m") == sorted(
+        [("B1", "1", "y"), ("B2", "1", "y"), (None, "1", "z"), ("C1", "1", None), ("a1", "9", "y"), ("E1", "9", "y")], key=str)
+    assert opened("a1") == {"y"} and opened("c1") == {null}
+    table.append(spark.createDataFrame([("D1", "1", "x")], schema))
+    assert opened("d1") == {"x"}
