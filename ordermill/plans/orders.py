@@ -237,6 +237,11 @@ def current_order_lines(orders: DataFrame, pages: DataFrame, before=None, workin
     recs = batch_records(orders, pages)
     if before is not None:
         recs = recs.where(F.col("batch_date") < F.lit(as_date(before)))
+    return lines_after_batches(recs, working, columns)
+
+
+def lines_after_batches(recs: DataFrame, working: bool = False, columns: Sequence[str] = ()) -> DataFrame:
+    """:func:`current_order_lines` of accepted records that carry their ``batch_date``."""
     in_batch = latest_records(recs, ("batch_date",))
     live = filter_soft_deleted(in_batch, "isDelete")
     current = latest_per_key(live, ["tradeNo"], ["batch_date", "fetched_at", "page_id", "tradeNo"])
