@@ -167,17 +167,34 @@ def goods_pairs_in_orders(spark: SparkSession, base_dir: str, min_orders: int =
 
     Each order counts a goods item once. A pair can only reach ``min_orders``
     when both items do, so items in fewer orders are dropped first (exact
-    pruning). Each order's remaining items then form its pairs in place.
+    pruning).
     """
     lines = (order_history(spark, base_dir, "trade_no", "goods_no", "is_gift")
              .where(F.col("goods_no").isNotNull() & ~F.col("is_gift").eqNullSafe("1"))
              .select("trade_no", "goods_no").distinct())
     frequent = lines.groupBy("goods_no").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     kept = lines.where(F.col("trade_no").isNotNull()).join(frequent.select("goods_no"), "goods_no", "left_semi")
-    baskets = kept.groupBy("trade_no").agg(F.sort_array(F.collect_list("goods_no")).alias("goods")).where(F.size("goods") >= 2)
-    firsts = baskets.select("goods", F.posexplode("goods").alias("at", "goods_a"))
-    pairs = firsts.select("goods_a", F.explode(F.slice("goods", F.col("at") + 2, F.size("goods"))).alias("goods_b"))
-    return pairs.groupBy("goods_a", "goods_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    return pairs_in_baskets(kept, "trade_no", "goods_no").where(F.col("orders") >= min_orders)
+
+
+def pairs_in_baskets(items: DataFrame, basket: str, item: str, chunk: int = 500) -> DataFrame:
+    """In how many baskets (``orders``) two items stand together, ``goods_a`` before ``goods_b``.
+
+    ``items`` has each item of a basket once. A basket of up to ``chunk`` items forms its pairs in
+    place. A larger one is cut into chunks, and each two chunks meet as a group of their own, so
+    the pairs of one huge basket are the work of many tasks.
+    """
+    baskets = items.groupBy(basket).agg(F.sort_array(F.collect_list(item)).alias("goods")).where(F.size("goods") >= 2)
+    small = baskets.where(F.size("goods") <= chunk).select(F.col("goods").alias("a"), F.col("goods").alias("b"), F.lit(True).alias("same"))
+    starts = F.sequence(F.lit(1), F.size("goods"), F.lit(chunk))
+    chunks = baskets.where(F.size("goods") > chunk).select(
+        basket, F.size(starts).alias("chunks"), F.posexplode(F.transform(starts, lambda at: F.slice("goods", at, chunk))).alias("at", "part"))
+    met = chunks.select(basket, "at", "part", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+    large = met.groupBy(basket, F.least("at", "other").alias("low"), F.greatest("at", "other").alias("high")).agg(
+        F.min_by("part", "at").alias("a"), F.max_by("part", "at").alias("b")).select("a", "b", (F.col("low") == F.col("high")).alias("same"))
+    firsts = small.union(large).select("b", "same", F.posexplode("a").alias("at", "goods_a"))
+    later = F.when(F.col("same"), F.slice("b", F.col("at") + 2, F.size("b"))).otherwise(F.col("b"))
+    return firsts.select("goods_a", F.explode(later).alias("goods_b")).groupBy("goods_a", "goods_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def exclude_gifts(spark: SparkSession, base_dir: str) -> DataFrame:

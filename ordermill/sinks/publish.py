@@ -24,6 +24,10 @@ its keys' 64-bit marks beside it, so that a merge opens only the partitions that
 hold a key of its batch. A Bloom filter would be smaller, but with a million keys
 in a batch nearly every partition would seem to hold one of them.
 
+A table may have a catalog view, for readers in SQL. Each publish registers its
+version as an external table over the listed folders, ``<view>_v<version>``, and
+then points the view at it: a query reads the old or the new version, never a mix.
+
 One writer per table is assumed; a second writer racing for the same version
 fails on the create-once manifest instead of losing data.
 """
@@ -34,6 +38,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +66,16 @@ def partition_dir_name(column: str, value) -> str:
     return f"{column}={escaped}"
 
 
+def _name(column: str) -> str:
+    """``column`` quoted for SQL."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    """``value`` as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass
 class PublishResult:
     version: int | None
@@ -76,8 +91,10 @@ class EmptyBatchError(RuntimeError):
 class PublishedTable:
     """A Parquet table replaced by atomic version switch."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None, key_columns: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None, key_columns: Sequence[str] = (),
+                 view: str | None = None):
         self.spark = spark
+        self.view = view
         self.root = root.rstrip("/")
         self.fs = HadoopFS(spark, self.root)
         self._partition_by = partition_by
@@ -210,8 +227,37 @@ class PublishedTable:
             "info": info,
         }
         self.fs.create_text(f"{self.commits_dir}/{version:012d}.json", json.dumps(manifest))
+        if self.view:
+            self.point_view(self.view)
         return version
 
+    def point_view(self, view: str) -> None:
+        """Let the catalog view ``view`` show the current version.
+
+        Repeating it is harmless, so a publish that was stopped before this step can be made good.
+        """
+        m = self.manifest()
+        if m is None:
+            raise FileNotFoundError(f"no published version under {self.root}")
+        part, fields = m["partition_by"], StructType.fromJson(json.loads(m["schema"])).fields
+        table = f"{view}_v{m['version']}"
+        columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in fields)
+        by = ", ".join(map(_name, ["run", part] if part else ["run"]))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, run STRING) USING parquet "
+                       f"PARTITIONED BY ({by}) LOCATION {_text(self.data_dir)}")
+        found = [self._partition_clause(f, part) for folders in m["segments"].values() for f in folders]
+        if found:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(found)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(_name(f.name) for f in fields)} FROM {table}")
+
+    def _partition_clause(self, folder: str, part: str | None) -> str:
+        run, _, value = folder[len(self.data_dir) + len("/run="):].partition("/")
+        values = f"run = {_text(run)}"
+        if part:
+            value = unquote(value[len(part) + 1:])
+            values += f", {_name(part)} = {'NULL' if value == _NULL_PARTITION else _text(value)}"
+        return f"PARTITION ({values}) LOCATION {_text(folder)}"
+
     def replace(self, df: DataFrame, *, allow_empty: bool = False, info: dict | None = None,
                 partition_by: str | None = None) -> PublishResult:
         """Publish ``df`` as the whole new content of the table.

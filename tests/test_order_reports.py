@@ -232,3 +232,12 @@ def test_chains_of_pages(spark):
     pages = spark.createDataFrame(rows, "window_start timestamp_ntz, window_end timestamp_ntz, page_index int, scroll_id string, next_scroll_id string, code int, sub_code string, fetched_at timestamp_ntz")
     got = {r.window_start.day: (r.pages, r.failed_attempts, r.complete) for r in reports.chain_op(pages).collect()}
     assert got == {1: (3, 1, True), 2: (2, 0, False), 3: (2, 0, False), 4: (1, 0, False), 5: (2, 0, False)}
+
+
+def test_pairs_of_baskets_larger_than_a_chunk(spark):
+    baskets = {"a": range(11), "b": range(3, 10), "c": range(4), "d": [7]}
+    items = spark.createDataFrame([(b, f"g{i:02}") for b, found in baskets.items() for i in found], "basket string, item string")
+    want = Counter(pair for found in baskets.values() for pair in combinations([f"g{i:02}" for i in found], 2))
+    for chunk in (1, 3, 4, 100):
+        got = reports.pairs_in_baskets(items, "basket", "item", chunk).collect()
+        assert {(a, b): n for a, b, n in got} == want and len(got) == len(want)

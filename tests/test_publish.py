@@ -51,3 +51,23 @@ def test_replace_by_keys_idempotent_and_counts(spark, scratch):
     assert not empty.published and empty.info["inserted"] == 0
     with pytest.raises(ValueError):
         publish_replace_by_keys(t, batch.drop("o"), ["o"])
+
+
+def test_view_shows_one_whole_version(spark, scratch):
+    view = "stock_" + scratch("view")[-32:]
+    t = PublishedTable(spark, scratch("view"), partition_by="d", view=view)
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    t.replace(spark.createDataFrame([("a", "it's 1/2", 1), ("b", None, 2)], "d string, `a b` string, v int"))
+    assert rows(spark.table(view)) == [("a", "it's 1/2", 1), ("b", None, 2)]
+    before = spark.table(view)
+    t.append(spark.createDataFrame([("a", "x", 3), (None, "y", 4), ("o'c=%", "z", 5)], "d string, `a b` string, v int"))
+    assert rows(before) == [("a", "it's 1/2", 1), ("b", None, 2)]
+    assert rows(spark.sql(f"SELECT * FROM {view}")) == rows(t.read()) and spark.table(view).count() == 5
+    assert [r.v for r in spark.sql(f"SELECT v FROM {view} WHERE d = 'a' ORDER BY v").collect()] == [1, 3]
+    t.replace(spark.createDataFrame([], "d string, w int"), allow_empty=True)
+    assert spark.table(view).columns == ["d", "w"] and spark.table(view).count() == 0
+    plain = PublishedTable(spark, scratch("view"))
+    plain.replace(spark.range(3).toDF("id"))
+    plain.point_view(view + "_ids")
+    plain.point_view(view + "_ids")
+    assert rows(spark.table(view + "_ids")) == [(0,), (1,), (2,)]
