@@ -13,6 +13,8 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.columns import unused
+
 SHINGLE_WORDS = 5
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
@@ -31,9 +33,10 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     A null text counts as empty. Texts of fewer than five words have one shingle, the
     whole sequence; texts without words are like each other and like nothing else.
+    A column that is already called ``name`` is replaced; all others stay as they are.
     """
     kept = rows.columns
-    words, hashes, least, own = (f"{name}_{step}" for step in ("words", "hashes", "least", "own"))
+    words, hashes, least, own = unused(kept, *(f"{name}_{step}" for step in ("words", "hashes", "least", "own")))
     # One entry for each bin, so that the first entry of every bin is its least hash or says that it is empty.
     marks = F.transform(F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1)), lambda b: F.shiftleft(b.cast("long"), _SHIFT) + F.lit(_EMPTY))
     walks = random.Random(BINS)

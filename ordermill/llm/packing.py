@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.llm.columns import unused
 from ordermill.llm.merge_replay import read_ranks
 from ordermill.llm.pretokens import PATTERN, tokenizer_file
 from ordermill.session import work_dir
@@ -26,8 +27,10 @@ from ordermill.sources.tables import table_path
 VOCABULARY = "byte_bpe_50k.tiktoken"
 CAPACITY = 2048
 END_ID = 0
-#: Pieces of one length are ranked in so many parts, so that a common length is not one task's work.
+#: Pieces of one length are ranked in parts, so that a common length is not one task's work:
+#: at least so many, and one more for each so many pieces of a large corpus.
 RANK_PARTS = 64
+PIECES_A_PART = 10_000_000
 
 
 class Plan:
@@ -154,27 +157,30 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> Da
 
     ``pieces`` needs ``key``, ``piece`` and ``length`` (1 to ``capacity``) and is read several
     times, so it should be a stored table. Repeated rows are packed each by itself.
+    Columns already called ``sequence_id`` or ``offset`` are replaced; all others stay as they are.
     """
-    part = F.pmod(F.xxhash64(key, "piece"), F.lit(RANK_PARTS))
-    parts = pieces.groupBy("length", part.alias("part")).count()
+    pieces = pieces.drop("sequence_id", "offset")
+    names = pieces.columns
+    part, rank, base = unused(names, "part", "rank", "rank_base")
+    dealt = F.pmod(F.xxhash64(key, "piece"), F.lit(max(RANK_PARTS, pieces.count() // PIECES_A_PART)))
+    parts = pieces.groupBy("length", dealt.alias(part)).count()
     counts = np.zeros(capacity + 1, np.int64)
     for r in parts.groupBy("length").agg(F.sum("count").alias("n")).collect():  # a row for each length
         counts[r.length] = r.n
     keys, places = Plan(counts).lookup()
-    before = parts.select("length", "part", (F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("rank_base"))
-    ranked = (pieces.withColumn("part", part)
-              .withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy(key, "piece")) - 1)
-              .join(F.broadcast(before), ["length", "part"])  # at most capacity * RANK_PARTS rows
-              .select(*pieces.columns, (F.col("rank") + F.col("rank_base")).alias("rank")))
-    names = pieces.columns
+    before = parts.select("length", part, (F.sum("count").over(Window.partitionBy("length").orderBy(part)) - F.col("count")).alias(base))
+    ranked = (pieces.withColumn(part, dealt)
+              .withColumn(rank, F.row_number().over(Window.partitionBy("length", part).orderBy(key, "piece")) - 1)
+              .join(F.broadcast(before), ["length", part])  # at most capacity rows a part
+              .select(*(F.col(f"`{c}`") for c in names), (F.col(rank) + F.col(base)).alias(rank)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy().astype(np.int64) for c in ("length", "rank"))
-            run = np.searchsorted(keys, (length << 44) + rank, side="right") - 1
+            length, at = (batch.column(i).to_numpy().astype(np.int64) for i in (names.index("length"), len(names)))
+            run = np.searchsorted(keys, (length << 44) + at, side="right") - 1
             first, sequence, offset = places[run].T
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequence + rank - first), pa.array(offset)], names=[*names, "sequence_id", "offset"])
+                [*batch.columns[:-1], pa.array(sequence + at - first), pa.array(offset)], names=[*names, "sequence_id", "offset"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return ranked.mapInArrow(place, f"{columns}, sequence_id long, offset long")

@@ -37,3 +37,10 @@ def test_fingerprints_have_one_size_and_need_no_python(spark):
     assert {r.n for r in rows.select(F.octet_length(F.unbase64("f")).alias("n")).collect()} == {BINS}
     assert "Python" not in rows._jdf.queryExecution().toString() and "Arrow" not in rows._jdf.queryExecution().toString()
     assert with_fingerprint(rows.limit(0), "text", "f").count() == 0
+
+
+def test_other_columns_stay_as_they_are(spark):
+    rows = spark.createDataFrame([("a b", 1, "old", "mine")], "text string, F_words int, f string, f_own_ string")
+    found = with_fingerprint(rows, "text", "f")
+    assert found.columns == ["text", "F_words", "f_own_", "f"]
+    assert found.drop("f").first() == ("a b", 1, "mine") and found.first().f != "old"

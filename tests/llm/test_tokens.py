@@ -103,3 +103,17 @@ def test_small_instances_need_at_most_one_sequence_more_than_the_best_packing():
         assert least <= plan.n_sequences <= least + 1
         exact += plan.n_sequences == least
     assert exact >= 57
+
+
+def test_packing_keeps_other_columns(spark):
+    pieces = spark.createDataFrame([(i, 0, 1 + i % 5, f"p{i}", i, -1) for i in range(40)], "doc_id long, piece int, length long, part string, Rank int, offset int")
+    found = packing.pack(pieces, capacity=5)
+    assert found.columns == ["doc_id", "piece", "length", "part", "Rank", "sequence_id", "offset"]
+    rows = found.collect()
+    assert sorted((r.doc_id, r.part, r.Rank) for r in rows) == [(i, f"p{i}", i) for i in range(40)]
+    for sequence in {r.sequence_id for r in rows}:
+        end = 0
+        for r in sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset):
+            assert r.offset == end
+            end += r.length
+        assert end <= 5
