@@ -91,3 +91,16 @@ def test_a_merge_opens_only_partitions_that_may_hold_a_key(spark, scratch):
     assert opened("a1") == {"y"} and opened("c1") == {null}
     table.append(spark.createDataFrame([("D1", "1", "x")], schema))
     assert opened("d1") == {"x"}
+
+
+def test_a_batch_of_new_keys_is_added_and_rewrites_nothing(spark, scratch):
+    schema = "o string, l string, m string"
+    table = PublishedTable(spark, scratch("added"), partition_by="m", key_columns=["o"])
+    table.replace(spark.createDataFrame([("A", "1", "x"), ("B", "1", "y")], schema))
+    files = set(table.read().inputFiles())
+    res = publish_replace_by_keys(table, spark.createDataFrame([("C", "1", "x"), ("D", "1", "z")], schema), ["o"])
+    assert (res.info["replaced"], res.info["inserted"]) == (0, 2)
+    assert files < set(table.read().inputFiles())
+    res = publish_replace_by_keys(table, spark.createDataFrame([("c", "2", "y")], schema), ["o"])
+    assert (res.info["replaced"], res.info["inserted"]) == (1, 1)
+    assert _rows(table.read(), "o", "l", "m") == [("A", "1", "x"), ("B", "1", "y"), ("D", "1", "z"), ("c", "2", "y")]
