@@ -3,6 +3,7 @@
 import duckdb
 from pyspark.sql import functions as F
 
+from ordermill.contracts import source_schema
 from ordermill.plans import orders as po
 from ordermill.plans.order_jobs import order_history
 from ordermill.sources.tables import read_table, table_path
@@ -64,3 +65,12 @@ def test_named_columns_equal_the_whole_history_and_read_less(spark, tiny):
     whole.unpersist()
     fields = {f.name for f in po.feed_schema_for(["is_gift"])["goodsDetail"].dataType.elementType}
     assert fields == {"subTradeId", "goodsNo", "isGift"}
+
+
+def test_lines_of_an_order_are_made_unique_where_they_lie(spark):
+    schema = source_schema("trade_orders")
+    orders = spark.createDataFrame([tuple(None for _ in schema)], schema)
+    pages = spark.createDataFrame([(1, 200, "")], "page_id long, code int, sub_code string")
+    for lines in (po.current_order_lines(orders, pages), po.history_batch_lines(po.batch_records(orders, pages))):
+        after_flattening = lines._jdf.queryExecution().executedPlan().toString().split("Generate ")[0]
+        assert "Exchange" not in after_flattening
